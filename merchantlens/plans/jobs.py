@@ -7,10 +7,23 @@ or notebook calls; the operators underneath take DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from merchantlens.contracts import RAW_TRANSACTIONS, REQUIRED_TRANSACTION_COLUMNS, TRANSACTIONS, require_columns
+from merchantlens.functions.display import format_for_display
+from merchantlens.operators.dedup import dedup_business_key, dedup_merchants, duplicate_key_audit
+from merchantlens.operators.enrich import attach_merchant_name, fill_category
+from merchantlens.operators.quality import classify_transactions
+from merchantlens.operators.ranking import preview
+from merchantlens.plans import audits, profiles, row_views
 from merchantlens.plans import insights
+from merchantlens.plans.batch import run_batch
 from merchantlens.plans.sales import clean_sales_from
+from merchantlens.sources import csv_lines
+from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_parquet, write_quarantine
+from merchantlens.sources.tables import load_transactions, raw_merchants, raw_transactions, read_table, scan_csv_typed
+from merchantlens.sources.workspace import new_run_folder
 
 
 def run_top_merchants_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +96,228 @@ def run_compounded_default_profitability(spark: SparkSession, folder: str) -> Da
 
 def run_installment_cashflow_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return insights.installment_cashflow_schedule(clean_sales_from(spark, folder))
+
+
+
+def _folder_file(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def run_split_required_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return row_views.mark_required_nulls(raw_transactions(spark, folder))
+
+
+def run_split_timestamp_range(spark: SparkSession, folder: str) -> DataFrame:
+    return row_views.mark_timestamp_range(raw_transactions(spark, folder))
+
+
+def run_split_amount_range(spark: SparkSession, folder: str) -> DataFrame:
+    return row_views.mark_amount_range(raw_transactions(spark, folder))
+
+
+def run_split_authorization(spark: SparkSession, folder: str) -> DataFrame:
+    return row_views.mark_authorization(raw_transactions(spark, folder))
+
+
+def run_fill_category(spark: SparkSession, folder: str) -> DataFrame:
+    return fill_category(raw_transactions(spark, folder))
+
+
+def run_sales_time_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return row_views.sales_time_labels(raw_transactions(spark, folder))
+
+
+def run_attach_merchant_name(spark: SparkSession, folder: str) -> DataFrame:
+    return attach_merchant_name(raw_transactions(spark, folder), raw_merchants(spark, folder))
+
+
+def run_dedup_business_key(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup_business_key(raw_transactions(spark, folder))
+
+
+def run_dedup_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup_merchants(raw_merchants(spark, folder))
+
+
+def run_duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_key_audit(raw_merchants(spark, folder))
+
+
+def run_require_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log after the required-column check; no row is read by the check."""
+    df = read_table(spark, _folder_file(folder, "card_txns"))
+    return require_columns(df, REQUIRED_TRANSACTION_COLUMNS, "card_txns")
+
+
+def run_load_transactions_checked(spark: SparkSession, folder: str) -> DataFrame:
+    return load_transactions(spark, _folder_file(folder, "card_txns"))
+
+
+def run_read_table_by_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, _folder_file(folder, "card_txns"))
+
+
+# --- the gate, clean sales and audits -----------------------------------------------------------
+
+
+def run_quality_gate_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row with its status; the rejected rows are written to a quarantine partitioned by status."""
+    classified = classify_transactions(raw_transactions(spark, folder)).checkpoint(eager=True)
+    write_quarantine(classified, new_run_folder(spark, "quarantine"))
+    return classified
+
+
+def run_clean_sales_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales, written as a Parquet table and read back."""
+    path = new_run_folder(spark, "clean_sales")
+    write_parquet(clean_sales_from(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def _classified(spark: SparkSession, folder: str) -> DataFrame:
+    return classify_transactions(raw_transactions(spark, folder))
+
+
+def run_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.quality_summary(_classified(spark, folder))
+
+
+def run_quality_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.quality_by_ingest_day(_classified(spark, folder))
+
+
+def run_denial_rate_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.denial_rate_by_merchant(_classified(spark, folder), raw_merchants(spark, folder))
+
+
+def run_duplicate_twins_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_twins_audit(_classified(spark, folder))
+
+
+def run_late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_arrival_profile(raw_transactions(spark, folder))
+
+
+def run_category_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.category_label_variants(raw_transactions(spark, folder))
+
+
+def run_merchant_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.merchant_name_collisions(raw_merchants(spark, folder))
+
+
+def run_merchant_dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.merchant_dimension_conflicts(raw_merchants(spark, folder))
+
+
+def run_unmatched_merchant_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unmatched_merchant_ids(clean_sales_from(spark, folder), raw_merchants(spark, folder))
+
+
+# --- profiles and sketches ----------------------------------------------------------------------
+
+
+def run_merchant_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.merchant_scorecard(clean_sales_from(spark, folder))
+
+
+def run_approx_distinct_customers_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_distinct_customers_by_merchant(clean_sales_from(spark, folder))
+
+
+def run_approx_distinct_customers_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_distinct_customers_by_city_month(clean_sales_from(spark, folder))
+
+
+def run_approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_amount_quantiles_by_category(clean_sales_from(spark, folder))
+
+
+def run_approx_heavy_hitter_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_heavy_hitter_merchants(clean_sales_from(spark, folder))
+
+
+# --- display, preview and sinks -----------------------------------------------------------------
+
+
+def run_display_format_table(spark: SparkSession, folder: str) -> DataFrame:
+    table = insights.installment_profitability(clean_sales_from(spark, folder))
+    return format_for_display(table, plain=("installments",))
+
+
+def run_result_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return preview(insights.top_merchants_by_city_month(clean_sales_from(spark, folder)), 30)
+
+
+def run_sink_csv_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-merchants report written as CSV part files and read back under its schema."""
+    result = insights.top_merchants_by_city_month(clean_sales_from(spark, folder))
+    path = new_run_folder(spark, "top_merchants_csv")
+    write_csv(result, path)
+    return read_back(spark, path, "csv", result)
+
+
+def run_sink_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant-state averages written as Parquet and read back."""
+    result = insights.avg_sale_by_merchant_state(clean_sales_from(spark, folder))
+    path = new_run_folder(spark, "avg_sale_parquet")
+    write_parquet(result, path)
+    return read_back(spark, path, "parquet", result)
+
+
+def run_sink_single_sorted_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-merchants report as one ordered CSV file, read back with its line numbers."""
+    result = insights.top_merchants_by_city_month(clean_sales_from(spark, folder))
+    path = new_run_folder(spark, "top_merchants_single")
+    write_csv(result, path, single_file=True)
+    back = scan_csv_typed(spark, path, result.schema)
+    order = Window.orderBy("_block", "_pos")
+    numbered = back.select(
+        "*", F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos")
+    )
+    return numbered.select(F.row_number().over(order).cast("bigint").alias("line_no"), *result.columns)
+
+
+# --- merchant CSV deliveries -------------------------------------------------------------------
+
+
+def _staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    stage = new_run_folder(spark, "merchant_csv")
+    csv_lines.stage_files(spark.read.parquet(_folder_file(folder, "merchant_csv_lines")), stage)
+    return csv_lines.read_staged_lines(spark, stage)
+
+
+def run_scan_csv_untyped(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.parse_strings(_staged_lines(spark, folder))
+
+
+def run_load_merchants_csv_checked(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.parse_typed(_staged_lines(spark, folder))
+
+
+def run_merchant_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.rejects(_staged_lines(spark, folder))
+
+
+# --- the batch job ------------------------------------------------------------------------------
+
+
+def run_batch_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "batch")
+    return run_batch(spark, _folder_file(folder, "card_txns"), _folder_file(folder, "merchants"), out, "csv")
+
+
+def run_publish_ten_results(spark: SparkSession, folder: str) -> DataFrame:
+    from merchantlens.plans.batch import RESULT_TABLES
+
+    sales = clean_sales_from(spark, folder)
+    tables = [(name, (lambda f=fn: f(sales))) for name, fn in RESULT_TABLES]
+    return publish_results(spark, tables, new_run_folder(spark, "publish"), "parquet")
+
+
+def run_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job run twice into one folder; the second manifest equals a single clean run."""
+    out = new_run_folder(spark, "rerun")
+    txns, merchants = _folder_file(folder, "card_txns"), _folder_file(folder, "merchants")
+    run_batch(spark, txns, merchants, out, "csv").collect()
+    return run_batch(spark, txns, merchants, out, "csv")
