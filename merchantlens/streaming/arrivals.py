@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from merchantlens.contracts import RAW_TRANSACTIONS_SCHEMA
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_micros(column: str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``, with no zone involved."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(column))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(column))
 
 
 def arrival_instant(column: str = "ingested_at") -> Column:
