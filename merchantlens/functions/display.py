@@ -19,7 +19,7 @@ _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 def format_value(col: Column, dtype: T.DataType, *, decimals: int = 2, plain: bool = False) -> Column:
     """Text of one value by its type."""
     if isinstance(dtype, T.BooleanType):
-        text = F.when(col, F.lit("true")).otherwise(F.lit("false"))
+        text = F.when(col, F.lit("true")).when(~col, F.lit("false"))
     elif isinstance(dtype, _FRACTIONAL):
         text = _grouped_decimal(col, decimals)
     elif isinstance(dtype, _INTEGRAL) and not plain:
