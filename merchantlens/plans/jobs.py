@@ -321,3 +321,17 @@ def run_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     txns, merchants = _folder_file(folder, "card_txns"), _folder_file(folder, "merchants")
     run_batch(spark, txns, merchants, out, "csv").collect()
     return run_batch(spark, txns, merchants, out, "csv")
+
+
+def run_statistical_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.statistical_amount_outliers(clean_sales_from(spark, folder))
+
+
+def run_denial_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on attempts before the cut-off, save the fitted pipeline, score the later attempts."""
+    from merchantlens.plans import risk
+
+    attempts = risk.labelled_attempts(_classified(spark, folder)).checkpoint(eager=True)
+    model = risk.fit_denial_model(attempts)
+    model.write().overwrite().save(new_run_folder(spark, "denial_model"))
+    return risk.score_attempts(model, attempts)

@@ -108,3 +108,27 @@ APPROX_HEAVY_HITTER_MERCHANTS_SQL = with_clean_sales(
     """SELECT merchant, count(*) AS est_count FROM clean_sales GROUP BY merchant
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean_sales)"""
 )
+
+
+def statistical_amount_outliers(sales: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Clean sales whose amount lies more than ``threshold`` median absolute deviations from its category's median."""
+    from merchantlens.operators.robust_stats import median_and_mad
+
+    stats = median_and_mad(sales, "category", "purchase_amount")
+    scored = sales.join(stats, "category").withColumn("_dist", F.abs(F.col("purchase_amount") - F.col("median")))
+    flagged = scored.where((F.col("mad") > 0) & (F.col("_dist") > F.lit(threshold) * F.col("mad")))
+    return flagged.select(
+        "customer_id", "merchant_id", "purchase_date", "purchase_amount", "installments", "city_id", "category",
+        "median", "mad", (F.col("_dist") / F.col("mad")).alias("score"),
+    )
+
+
+STATISTICAL_AMOUNT_OUTLIERS_SQL = with_clean_sales(
+    """SELECT customer_id, merchant_id, purchase_date, purchase_amount, installments, city_id, s.category,
+    median, mad, abs(purchase_amount - median) / mad AS score
+FROM clean_sales s JOIN stats USING (category)
+WHERE mad > 0 AND abs(purchase_amount - median) > 10 * mad""",
+    """med AS (SELECT category, median(purchase_amount) AS median FROM clean_sales GROUP BY category),
+stats AS (SELECT m.category, m.median, median(abs(s.purchase_amount - m.median)) AS mad
+          FROM clean_sales s JOIN med m USING (category) GROUP BY m.category, m.median)""",
+)

@@ -53,6 +53,7 @@ CASES = {
     "unmatched_merchant_ids": audits.UNMATCHED_MERCHANT_IDS_SQL,
     "merchant_scorecard": profiles.MERCHANT_SCORECARD_SQL,
     "approx_heavy_hitter_merchants": profiles.APPROX_HEAVY_HITTER_MERCHANTS_SQL,
+    "statistical_amount_outliers": profiles.STATISTICAL_AMOUNT_OUTLIERS_SQL,
     "result_preview": insights.TOP_MERCHANTS_BY_CITY_MONTH_SQL + "\nLIMIT 30",
     "sink_csv_overwrite": insights.TOP_MERCHANTS_BY_CITY_MONTH_SQL,
     "sink_parquet_overwrite": insights.AVG_SALE_BY_MERCHANT_STATE_SQL,
