@@ -335,3 +335,9 @@ def run_denial_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     model = risk.fit_denial_model(attempts)
     model.write().overwrite().save(new_run_folder(spark, "denial_model"))
     return risk.score_attempts(model, attempts)
+
+
+def run_merchant_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from merchantlens.plans.segments import merchant_segments
+
+    return merchant_segments(clean_sales_from(spark, folder), raw_merchants(spark, folder))

@@ -39,3 +39,11 @@ def test_quantiles_are_actual_values_in_order(spark):
         sales.distinct(), ["category", "purchase_amount"], "left_anti"
     )
     assert missing.count() == 0
+
+
+def test_segments_cover_every_merchant_with_sales(spark):
+    folder = data_dir("sf0.01")
+    seg = jobs.run_merchant_segments(spark, folder).cache()
+    ids = jobs.clean_sales_from(spark, folder).select("merchant_id").distinct()
+    assert seg.count() == ids.count() == seg.select("merchant_id").distinct().count()
+    assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(5))
