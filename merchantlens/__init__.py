@@ -7,11 +7,11 @@ expressions; only the sinks and the batch job run actions.
 
 Layout:
 
-* ``contracts``  - the two table schemas, required columns, binding by name.
+* ``schemas``    - the two table schemas, required columns, binding by name.
 * ``functions``  - scalar column expressions (time labels, profit model, display text).
 * ``operators``  - quality rules, deduplication, enrichment, ranking, sketches, robust statistics.
 * ``sources``    - readers, the merchant CSV line parser, sinks.
-* ``plans``      - the reports and audits, the batch job, the incremental merge, the models.
+* ``plans``      - the reports and audits, the batch job, the models.
 * ``streaming``  - Structured Streaming versions of the gate and the running reports.
 """
 

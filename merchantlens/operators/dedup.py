@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import BUSINESS_KEY
+from merchantlens.schemas import BUSINESS_KEY
 
 
 def nulls_last_fields(columns, prefix: str = "") -> list[Column]:

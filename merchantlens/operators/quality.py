@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchantlens.contracts import BUSINESS_KEY, REQUIRED_TRANSACTION_COLUMNS
+from merchantlens.schemas import BUSINESS_KEY, REQUIRED_TRANSACTION_COLUMNS
 from merchantlens.operators.dedup import kept_row_ids
 
 # Valid purchase window [lo, hi) and valid amount range (lo, hi].

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import BUSINESS_KEY
+from merchantlens.schemas import BUSINESS_KEY
 from merchantlens.operators.dedup import dedup_merchants, merchant_display_names
 from merchantlens.operators.quality import REJECTED_STATUSES, STATUSES, timestamp_in_range
 from merchantlens.plans.sales import with_clean_sales, CLASSIFIED_SQL

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchantlens.contracts import MERCHANTS, RAW_TRANSACTIONS, conform
+from merchantlens.schemas import MERCHANTS, RAW_TRANSACTIONS, conform
 from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.quality import classify_transactions, clean_rows
 from merchantlens.plans import insights
@@ -48,7 +48,7 @@ BOUNDED_TABLES = {
 
 
 def load_inputs(spark: SparkSession, transactions_path: str, merchants_path: str) -> tuple[DataFrame, DataFrame]:
-    """Both inputs bound to their contracts; raises before any job when a required column is missing."""
+    """Both inputs bound to their schemas; raises before any job when a required column is missing."""
     txns = read_table(spark, transactions_path, RAW_TRANSACTIONS.schema if transactions_path.rstrip("/").endswith(".csv") else None)
     merchants = read_table(spark, merchants_path, MERCHANTS.schema if merchants_path.rstrip("/").endswith(".csv") else None)
     txns = conform(txns, RAW_TRANSACTIONS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import RAW_TRANSACTIONS, REQUIRED_TRANSACTION_COLUMNS, TRANSACTIONS, require_columns
+from merchantlens.schemas import RAW_TRANSACTIONS, REQUIRED_TRANSACTION_COLUMNS, TRANSACTIONS, require_columns
 from merchantlens.functions.display import format_for_display
 from merchantlens.operators.dedup import dedup_business_key, dedup_merchants, duplicate_key_audit
 from merchantlens.operators.enrich import attach_merchant_name, fill_category

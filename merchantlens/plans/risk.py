@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import BUSINESS_KEY
+from merchantlens.schemas import BUSINESS_KEY
 
 TRAINING_CUTOFF = "2018-07-01 00:00:00"
 HASHED_FEATURES = 1 << 18

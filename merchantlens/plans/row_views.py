@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import REQUIRED_TRANSACTION_COLUMNS
+from merchantlens.schemas import REQUIRED_TRANSACTION_COLUMNS
 from merchantlens.functions.time_labels import hour_label, hour_of_day, month_label, month_of_year
 from merchantlens.operators.quality import (
     MAX_AMOUNT,
@@ -129,5 +129,5 @@ FROM merchants"""
 
 RAW_TABLE_SQL = f"SELECT {RAW_COLUMNS_SQL} FROM card_txns"
 
-CONTRACT_TABLE_SQL = """SELECT customer_id, month_lag, purchase_date, authorized_flag, category, installments,
+SCHEMA_TABLE_SQL = """SELECT customer_id, month_lag, purchase_date, authorized_flag, category, installments,
     merchant_category_id, subsector_id, merchant_id, purchase_amount, city_id, state_id FROM card_txns"""

@@ -1,8 +1,8 @@
-"""Table contracts: schemas, required columns and binding columns by name.
+"""Table schemas, required columns and binding columns by name.
 
-Both inputs are flat tables.  A contract names its columns in order with their
+Both inputs are flat tables.  A schema names its columns in order with their
 types and says which must be present.  ``require_columns`` checks names only and
-reads no rows; ``conform`` binds a table's columns to the contract by name,
+reads no rows; ``conform`` binds a table's columns to the schema by name,
 casting where the stored type differs and filling absent optional columns with
 typed NULLs.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Transaction columns in contract order.
+# Transaction columns in schema order.
 TRANSACTIONS_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
@@ -33,12 +33,12 @@ TRANSACTIONS_SCHEMA = T.StructType(
     ]
 )
 
-# The raw log adds the ingestion time after the contract columns.
+# The raw log adds the ingestion time after the schema columns.
 RAW_TRANSACTIONS_SCHEMA = T.StructType(
     TRANSACTIONS_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampNTZType())]
 )
 
-# Merchant dimension columns in contract order.
+# Merchant dimension columns in schema order.
 MERCHANTS_SCHEMA = T.StructType(
     [
         T.StructField("merchant_name", T.StringType()),
@@ -72,7 +72,7 @@ REQUIRED_MERCHANT_COLUMNS = ["merchant_id"]
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableSchema:
     """A dataset name, its schema and the columns that must be present."""
 
     name: str
@@ -84,13 +84,13 @@ class TableContract:
         return [f.name for f in self.schema.fields]
 
 
-TRANSACTIONS = TableContract("transactions", TRANSACTIONS_SCHEMA, tuple(REQUIRED_TRANSACTION_COLUMNS))
-RAW_TRANSACTIONS = TableContract("transactions", RAW_TRANSACTIONS_SCHEMA, tuple(REQUIRED_TRANSACTION_COLUMNS))
-MERCHANTS = TableContract("merchants", MERCHANTS_SCHEMA, tuple(REQUIRED_MERCHANT_COLUMNS))
+TRANSACTIONS = TableSchema("transactions", TRANSACTIONS_SCHEMA, tuple(REQUIRED_TRANSACTION_COLUMNS))
+RAW_TRANSACTIONS = TableSchema("transactions", RAW_TRANSACTIONS_SCHEMA, tuple(REQUIRED_TRANSACTION_COLUMNS))
+MERCHANTS = TableSchema("merchants", MERCHANTS_SCHEMA, tuple(REQUIRED_MERCHANT_COLUMNS))
 
 
 class MissingColumnsError(ValueError):
-    """A table lacks columns its contract requires."""
+    """A table lacks columns its schema requires."""
 
     def __init__(self, dataset: str, missing: list[str]):
         self.dataset = dataset
@@ -122,7 +122,7 @@ def require_columns(df: DataFrame, required, dataset: str) -> DataFrame:
 
 
 def bind_column(df: DataFrame, field: T.StructField) -> Column:
-    """The contract column ``field`` taken from ``df`` by name, cast when its type differs."""
+    """The schema column ``field`` taken from ``df`` by name, cast when its type differs."""
     if field.name not in df.columns:
         return F.lit(None).cast(field.dataType).alias(field.name)
     current = df.schema[field.name].dataType
@@ -132,12 +132,12 @@ def bind_column(df: DataFrame, field: T.StructField) -> Column:
     return col.alias(field.name)
 
 
-def conform(df: DataFrame, contract: TableContract, keep=()) -> DataFrame:
-    """Check required names, then project the contract columns in order, bound by name.
+def conform(df: DataFrame, schema: TableSchema, keep=()) -> DataFrame:
+    """Check required names, then project the schema columns in order, bound by name.
 
-    Columns outside the contract are dropped unless listed in ``keep``.
+    Columns outside the schema are dropped unless listed in ``keep``.
     """
-    require_columns(df, contract.required, contract.name)
-    cols = [bind_column(df, f) for f in contract.schema.fields]
-    cols += [F.col(c) for c in keep if c in df.columns and c not in contract.columns]
+    require_columns(df, schema.required, schema.name)
+    cols = [bind_column(df, f) for f in schema.schema.fields]
+    cols += [F.col(c) for c in keep if c in df.columns and c not in schema.columns]
     return df.select(*cols)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchantlens.contracts import MERCHANTS_SCHEMA, MissingColumnsError
+from merchantlens.schemas import MERCHANTS_SCHEMA, MissingColumnsError
 
 # One RFC 4180 field: quoted with doubled inner quotes, or unquoted without quotes or commas.
 FIELD_PATTERN = r'"(?:[^"]|"")*+"|[^",]*+'

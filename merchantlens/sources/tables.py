@@ -2,7 +2,7 @@
 
 ``read_table`` opens a path by its suffix: Parquet keeps the stored schema;
 CSV is read with a header, RFC 4180 quoting (a doubled quote is one quote) and
-UTF-8 text, either all strings or typed by a contract bound by header name.
+UTF-8 text, either all strings or typed by a schema bound by header name.
 Paths are resolved by Spark, so globs and remote file systems work.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchantlens.contracts import (
+from merchantlens.schemas import (
     MERCHANTS,
     RAW_TRANSACTIONS,
     TRANSACTIONS,
-    TableContract,
+    TableSchema,
     bind_column,
     conform,
     require_columns,
@@ -104,14 +104,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def load_transactions(spark: SparkSession, path: str, *, with_ingestion_time: bool = False) -> DataFrame:
-    """The transaction log under its contract; fails naming missing required columns before any row is read."""
-    contract: TableContract = RAW_TRANSACTIONS if with_ingestion_time else TRANSACTIONS
-    df = read_table(spark, path, contract.schema if table_format(path) == "csv" else None)
-    return conform(df, contract)
+    """The transaction log under its schema; fails naming missing required columns before any row is read."""
+    schema: TableSchema = RAW_TRANSACTIONS if with_ingestion_time else TRANSACTIONS
+    df = read_table(spark, path, schema.schema if table_format(path) == "csv" else None)
+    return conform(df, schema)
 
 
 def load_merchants(spark: SparkSession, path: str) -> DataFrame:
-    """The merchant dimension under its twenty-column contract."""
+    """The merchant dimension under its twenty-column schema."""
     df = read_table(spark, path, MERCHANTS.schema if table_format(path) == "csv" else None)
     return conform(df, MERCHANTS)
 
@@ -128,6 +128,6 @@ def raw_merchants(spark: SparkSession, folder: str, name: str = "merchants") ->
     return conform(df, MERCHANTS)
 
 
-def checked(df: DataFrame, contract: TableContract) -> DataFrame:
-    """``df`` after the required-column check of ``contract``."""
-    return require_columns(df, contract.required, contract.name)
+def checked(df: DataFrame, schema: TableSchema) -> DataFrame:
+    """``df`` after the required-column check of ``schema``."""
+    return require_columns(df, schema.required, schema.name)

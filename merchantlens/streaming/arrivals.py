@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import RAW_TRANSACTIONS_SCHEMA
+from merchantlens.schemas import RAW_TRANSACTIONS_SCHEMA
 
 
 

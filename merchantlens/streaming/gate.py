@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from merchantlens.contracts import RAW_TRANSACTIONS_SCHEMA
+from merchantlens.schemas import RAW_TRANSACTIONS_SCHEMA
 from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.quality import (
     APPROVED_FLAG,

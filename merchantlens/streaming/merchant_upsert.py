@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from merchantlens.contracts import MERCHANTS_SCHEMA
+from merchantlens.schemas import MERCHANTS_SCHEMA
 from merchantlens.operators.dedup import dedup_merchants
 from merchantlens.sources import csv_lines
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from merchantlens.contracts import BUSINESS_KEY, RAW_TRANSACTIONS_SCHEMA
+from merchantlens.schemas import BUSINESS_KEY, RAW_TRANSACTIONS_SCHEMA
 from merchantlens.streaming.arrivals import arrival_instant, wall_clock_micros
 
 REPEAT_WINDOW_DAYS = 31

@@ -38,7 +38,7 @@ CASES = {
     "dedup_merchants": row_views.DEDUP_MERCHANTS_SQL,
     "duplicate_key_audit": row_views.DUPLICATE_KEY_AUDIT_SQL,
     "require_columns_check": row_views.RAW_TABLE_SQL,
-    "load_transactions_checked": row_views.CONTRACT_TABLE_SQL,
+    "load_transactions_checked": row_views.SCHEMA_TABLE_SQL,
     "read_table_by_suffix": row_views.RAW_TABLE_SQL,
     "quality_gate_with_quarantine": sales.QUALITY_GATE_SQL,
     "clean_sales_build": sales.CLEAN_SALES_BUILD_SQL,

@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import MissingColumnsError
+from merchantlens.schemas import MissingColumnsError
 from merchantlens.operators.quality import classify_transactions
 from merchantlens.plans import insights
 from merchantlens.plans.batch import run_batch

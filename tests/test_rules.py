@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from merchantlens.contracts import MissingColumnsError, RAW_TRANSACTIONS_SCHEMA, require_columns
+from merchantlens.schemas import MissingColumnsError, RAW_TRANSACTIONS_SCHEMA, require_columns
 from merchantlens.functions.display import format_for_display
 from merchantlens.functions.time_labels import hour_label
 from merchantlens.operators.dedup import dedup_business_key, dedup_merchants, duplicate_key_audit
