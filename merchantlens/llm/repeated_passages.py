@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlens.llm.byte_blocks import BLOCK_BYTES, blocks, gram_hashes, mix, sliding_minimum, utf8_bytes
-from merchantlens.llm.steps import with_text_key, written
+from merchantlens.llm.steps import Steps, with_text_key
 
 TEXT_KEY = ["text_hash", "text_crc"]
 RUNS = "text_hash long, text_crc long, start int, n int, gram long, print long"
@@ -155,14 +155,16 @@ def repeated_windows(docs: DataFrame, text: str = "text", min_bytes: int = 400)
     """
     texts = with_text_key(docs.select(F.col(text).alias("text")))
     texts = texts.where(F.octet_length("text") >= min_bytes)
-    runs = written(texts.mapInArrow(_emit_runs(min_bytes), RUNS), "passage-runs")
+    steps = Steps(docs.sparkSession, "passages")
+    runs = steps.write(texts.mapInArrow(_emit_runs(min_bytes), RUNS), "runs")
     buckets = runs.groupBy("gram").count().where("count > 1").select("gram")
-    runs = written(runs.join(buckets, "gram").select(runs.columns), "passage-buckets")
-    ranked = written(
+    runs = steps.write(runs.join(buckets, "gram").select(runs.columns), "buckets")
+    steps.free("runs")
+    ranked = steps.write(
         runs.groupBy("gram", "print").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct(*TEXT_KEY, "start", "n")).alias("sample")
         ),
-        "passage-ranks",
+        "ranks",
     )
     tied = runs.join(ranked.where("copies > 1").select("gram", "print"), ["gram", "print"], "left_semi")
     single = ranked.where("copies = 1")
@@ -175,15 +177,14 @@ def repeated_windows(docs: DataFrame, text: str = "text", min_bytes: int = 400)
     )
     distinct = texts.groupBy(*TEXT_KEY).agg(F.first("text").alias("text"))
     opened = asked.join(distinct, TEXT_KEY).select(*TEXT_KEY, "text", "runs")
-    windows = written(opened.mapInArrow(_open_runs(min_bytes), WINDOWS), "passage-windows")
+    windows = steps.write(opened.mapInArrow(_open_runs(min_bytes), WINDOWS), "windows")
     twice = windows.groupBy("print", "gram").count().where("count > 1").select("print", "gram")
     edges = windows.join(twice, ["print", "gram"], "left_semi")
-    return (
-        tied.select(*TEXT_KEY, "start", "n")
-        .union(edges.select(*TEXT_KEY, "start", F.lit(1).alias("n")))
-        .groupBy(*TEXT_KEY)
-        .agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    )
+    found = tied.select(*TEXT_KEY, "start", "n").union(edges.select(*TEXT_KEY, "start", F.lit(1).alias("n")))
+    found = found.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    found = steps.write(found, "found")
+    steps.free("buckets", "ranks", "windows")
+    return found
 
 
 def covered_bytes(start: np.ndarray, n: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,7 @@ from merchantlens.llm.steps import with_text_key, written
 MAX_DISTANCE = 3
 SHINGLE_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+VARIANTS_PER_TASK = 2_000_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -146,7 +147,8 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     distinct = written(fingerprints.select("fingerprint").where("fingerprint is not null").distinct(), "fingerprints")
     tables, near = _flips(max_distance)
     company = written(_with_company(distinct), "fingerprints-met")
-    emitted = company.mapInArrow(_variants(tables, near), "variant long, fingerprint long, close boolean")
+    tasks = company.count() * len(tables[False]) // VARIANTS_PER_TASK + 1
+    emitted = company.repartition(tasks).mapInArrow(_variants(tables, near), "variant long, fingerprint long, close boolean")
     met = emitted.groupBy("variant").agg(
         F.collect_list("fingerprint").alias("members"), F.bool_or("close").alias("close")
     )
