@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
 
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+LETTERS = np.array([97 <= b <= 122 or 65 <= b <= 90 or b >= 128 for b in range(256)])
+NOT_BLANK = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
+
 _ODD_A = np.uint64(0x9E3779B97F4A7C15)
 _ODD_B = np.uint64(0xC2B2AE3D27D4EB4F)
 _SHIFT = np.uint64(29)
@@ -39,6 +44,26 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
+def pieces(offsets: np.ndarray, overlap: int = 0) -> Iterator[tuple[int, int, int, int]]:
+    """``(first row, end row, first byte, end byte)`` of blocks to work on.
+
+    A row much longer than a block comes in several pieces, each of which repeats the
+    last ``overlap`` bytes of the one before, so memory does not grow with the row.
+    """
+    for first, end in blocks(offsets):
+        low, high = int(offsets[first]), int(offsets[end])
+        while high - low > 4 * BLOCK_BYTES:
+            yield first, end, low, low + 2 * BLOCK_BYTES
+            low += 2 * BLOCK_BYTES - overlap
+        yield first, end, low, high
+
+
+def row_bounds(offsets: np.ndarray, piece: tuple[int, int, int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where the rows of a piece begin and end, counted from the piece's first byte."""
+    first, end, low, high = piece
+    return np.maximum(offsets[first:end], low) - low, np.minimum(offsets[first + 1 : end + 1], high) - low
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     values = (values ^ (values >> _SHIFT)) * _ODD_A
@@ -72,3 +97,51 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
         size *= 2
     rest = width - size
     return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z and the accented capitals up to U+00DE in lower case."""
+    lowered = LOWER[data]
+    capital = (lowered[1:] >= 0x80) & (lowered[1:] <= 0x9E) & (lowered[:-1] == 0xC3)
+    lowered[1:][capital] += 0x20
+    return lowered
+
+
+class Tokens:
+    """Runs of the bytes in ``members`` within the rows of a piece, with hashes of any part of them."""
+
+    def __init__(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray, members: np.ndarray):
+        inside = np.zeros(len(data) + 1, bool)
+        inside[:-1] = members[data]
+        fresh = np.zeros(len(data) + 1, bool)
+        fresh[begins] = True
+        first = inside.copy()
+        first[1:] &= ~inside[:-1] | fresh[1:]
+        self.begin = np.flatnonzero(first)
+        last = inside[:-1] & (~inside[1:] | fresh[1:])
+        self.end = np.flatnonzero(last) + 1
+        self.row = np.searchsorted(ends, self.begin, side="right")
+        power, self._inverse = _powers(len(data))
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power)))
+
+    def hashes(self, length: int | None = None) -> np.ndarray:
+        """Hash of every token, or of its first ``length`` bytes."""
+        end = self.end if length is None else np.minimum(self.begin + length, self.end)
+        return mix((self._sums[end] - self._sums[self.begin]) * self._inverse[self.begin])
+
+
+@cache
+def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
+    base = int(_ODD_A)
+    inverse = pow(base, -1, 1 << 64)
+    tables = []
+    for factor in (base, inverse):
+        steps = np.full(size, factor, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps))
+    return tables[0], tables[1]
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    power, inverse = _power_table(1 << max(size, 1 << 12).bit_length())
+    return power[:size], inverse

@@ -7,17 +7,70 @@ that the operator itself returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchantlens.llm.language_id import fit_languages, with_language
+from merchantlens.llm.piece_tokens import with_pieces
+from merchantlens.llm.quality_model import fit_quality, with_quality
 from merchantlens.llm.repeated_passages import cut_repeated_passages
 from merchantlens.llm.simhash import near_duplicate_groups
+from merchantlens.llm.source_mix import mix_sources
+from merchantlens.llm.toxicity import fit_toxicity, with_toxicity
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """One of ``parts`` folds of the documents, fixed by the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Texts outside fold 0 of 5 with their label."""
+    known = labels.where(fold(5) != 0).select("doc_id", label)
+    return docs.select("doc_id", "text").where(fold(5) != 0).join(known, "doc_id")
+
+
+def language_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out third."""
+    docs = table(spark, folder, "documents")
+    model = fit_languages(docs.where(fold(3) != 1), "text", "lang")
+    return with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        (fold(3) == 1).alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        "language.ambiguous",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from ``labels.quality`` outside the held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(labelled_documents(docs, table(spark, folder, "labels"), "quality"), "text", "quality")
+    score = F.col("quality_score")
+    return with_quality(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from ``labels.toxic`` outside the held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(labelled_documents(docs, table(spark, folder, "labels"), "toxic"), "text", "toxic")
+    score = F.col("toxicity")
+    return with_toxicity(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once 400-byte passages that occur elsewhere are gone."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -35,3 +88,27 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def piece_encoding(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them, as digests.
+
+    The model defaults to the one in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    pieces = with_pieces(table(spark, folder, "documents").select("doc_id", "text"), model_file)
+    return pieces.select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, with sources weighed 1, 2, 3 in turn."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, weights=(1.0, 2.0, 3.0), max_repeats=3)
+    return mixed.select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken")
+    )

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchantlens.llm.byte_blocks import BLOCK_BYTES, blocks, gram_hashes, mix, sliding_minimum, utf8_bytes
+from merchantlens.llm.byte_blocks import blocks, gram_hashes, mix, pieces, row_bounds, sliding_minimum, utf8_bytes
 from merchantlens.llm.steps import Steps, with_text_key
 
 TEXT_KEY = ["text_hash", "text_crc"]
@@ -86,28 +86,21 @@ def _emit_runs(min_bytes: int):
         for batch in batches:
             data, offsets = utf8_bytes(batch.column("text"))
             keys = [batch.column(k).to_numpy() for k in TEXT_KEY]
-            for first, end in blocks(offsets):
-                low, high = int(offsets[first]), int(offsets[end])
-                while True:  # a text longer than a block is read in overlapping pieces
-                    stop = high if high - low <= 4 * BLOCK_BYTES else low + 2 * BLOCK_BYTES
-                    begins = np.maximum(offsets[first:end], low) - low
-                    ends = np.minimum(offsets[first + 1 : end + 1], stop) - low
-                    row, start, n, gram, prints = runs_of(data[low:stop], begins, ends, min_bytes)
-                    row = row + first
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(keys[0][row]),
-                            pa.array(keys[1][row]),
-                            pa.array((start + low - offsets[row]).astype(np.int32)),
-                            pa.array(n.astype(np.int32)),
-                            pa.array(gram.view(np.int64)),
-                            pa.array(prints.view(np.int64)),
-                        ],
-                        names=["text_hash", "text_crc", "start", "n", "gram", "print"],
-                    )
-                    if stop == high:
-                        break
-                    low = stop - min_bytes + 1
+            for piece in pieces(offsets, min_bytes - 1):
+                first, _, low, high = piece
+                row, start, n, gram, prints = runs_of(data[low:high], *row_bounds(offsets, piece), min_bytes)
+                row = row + first
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(keys[0][row]),
+                        pa.array(keys[1][row]),
+                        pa.array((start + low - offsets[row]).astype(np.int32)),
+                        pa.array(n.astype(np.int32)),
+                        pa.array(gram.view(np.int64)),
+                        pa.array(prints.view(np.int64)),
+                    ],
+                    names=["text_hash", "text_crc", "start", "n", "gram", "print"],
+                )
 
     return emit
 
