@@ -12,13 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchantlens.llm.kd_sharding import kd_tree_shards
 from merchantlens.llm.language_id import fit_languages, with_language
 from merchantlens.llm.piece_tokens import with_pieces
 from merchantlens.llm.quality_model import fit_quality, with_quality
 from merchantlens.llm.repeated_passages import cut_repeated_passages
 from merchantlens.llm.simhash import near_duplicate_groups
 from merchantlens.llm.source_mix import mix_sources
+from merchantlens.llm.steps import written
 from merchantlens.llm.toxicity import fit_toxicity, with_toxicity
+from merchantlens.llm.version_sketch import fingerprint, likeness, paragraph_digests, with_next_text
+from merchantlens.llm.vector_neighbours import near_duplicate_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -38,6 +42,48 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFr
     return docs.select("doc_id", "text").where(fold(5) != 0).join(known, "doc_id")
 
 
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 16 shards of nearly equal bytes."""
+    return kd_tree_shards(table(spark, folder, "documents"), shards=16).select(
+        "doc_id",
+        "size",
+        F.col("text_crc").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def version_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How like each document's fingerprint is to that of an edited version and to that of the next document.
+
+    The edited version has its second half replaced by the beginning of the next document.
+    """
+    docs = with_next_text(table(spark, folder, "documents"))
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    start = F.substring("text", F.lit(1), F.char_length("text") - half)
+    edited = F.concat(start, F.substring("next_text", F.lit(1), half))
+    docs = docs.select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        paragraph_digests(F.col("text")).alias("own"),
+        paragraph_digests(edited).alias("edited"),
+        paragraph_digests(F.col("next_text")).alias("following"),
+    )
+    docs = written(docs, "version-paragraphs")
+    return docs.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("following")).alias("near_next"),
+    )
+
+
 def language_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones outside the held-out third."""
     docs = table(spark, folder, "documents")
@@ -112,3 +158,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken")
     )
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates under the same label and its group."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), least_cosine=0.98)
