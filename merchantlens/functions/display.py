@@ -30,17 +30,10 @@ def format_value(col: Column, dtype: T.DataType, *, decimals: int = 2, plain: bo
 
 
 def _grouped_decimal(col: Column, decimals: int) -> Column:
-    """Half-even rounding of the exact binary value, then thousands separators.
-
-    Casting the double to a wide decimal keeps its exact binary expansion, so
-    ``bround`` rounds that value and not a shortened decimal string.
-    Infinities and NaN have no decimal form and print as Spark writes them.
-    """
+    """Half-even rounding of the exact binary value, with thousands separators; NaN and infinities as Spark writes them."""
     exact = col.cast("double")
     finite = ~F.isnan(exact) & (F.abs(exact) != F.lit(float("inf")))
-    rounded = F.bround(exact.try_cast("decimal(38,18)"), decimals)
-    text = F.format_number(rounded, decimals)
-    return F.when(exact.isNull(), F.lit(None)).when(finite & rounded.isNotNull(), text).otherwise(exact.cast("string"))
+    return F.when(finite, F.format_number(exact, decimals)).otherwise(exact.cast("string"))
 
 
 def format_for_display(df: DataFrame, *, plain=(), decimals: int = 2) -> DataFrame:

@@ -118,6 +118,25 @@ def classify_transactions(
     return marked.select(*[F.col(c) for c in raw.columns], status.alias("status"))
 
 
+def passing_rows(
+    raw: DataFrame,
+    *,
+    required=REQUIRED_TRANSACTION_COLUMNS,
+    min_time: str = MIN_PURCHASE_TIME,
+    max_time: str = MAX_PURCHASE_TIME,
+    min_amount: float = MIN_AMOUNT,
+    max_amount: float = MAX_AMOUNT,
+    approved: str = APPROVED_FLAG,
+) -> DataFrame:
+    """Rows that pass every rule but the one on repeats, by comparisons that Spark can push into the scan."""
+    time_type = raw.schema["purchase_date"].dataType
+    rows = raw.where(F.col("authorized_flag") == F.lit(approved))
+    for column in required:
+        rows = rows.where(F.col(column).isNotNull())
+    rows = rows.where((F.col("purchase_date") >= F.lit(min_time).cast(time_type)) & (F.col("purchase_date") < F.lit(max_time).cast(time_type)))
+    return rows.where((F.col("purchase_amount") > F.lit(min_amount)) & (F.col("purchase_amount") <= F.lit(max_amount)))
+
+
 def clean_rows(classified: DataFrame) -> DataFrame:
     """Rows that passed every rule, without the status column."""
     return classified.where(F.col("status") == F.lit("clean")).drop("status")

@@ -24,7 +24,7 @@ from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.quality import classify_transactions, clean_rows
 from merchantlens.plans import insights
 from merchantlens.sources.sinks import check_format, publish_results, write_parquet, write_quarantine
-from merchantlens.sources.tables import read_table
+from merchantlens.sources.tables import open_checked
 
 # The ten published reports, in publishing order.
 RESULT_TABLES = [
@@ -49,10 +49,8 @@ BOUNDED_TABLES = {
 
 def load_inputs(spark: SparkSession, transactions_path: str, merchants_path: str) -> tuple[DataFrame, DataFrame]:
     """Both inputs bound to their schemas; raises before any job when a required column is missing."""
-    txns = read_table(spark, transactions_path, RAW_TRANSACTIONS.schema if transactions_path.rstrip("/").endswith(".csv") else None)
-    merchants = read_table(spark, merchants_path, MERCHANTS.schema if merchants_path.rstrip("/").endswith(".csv") else None)
-    txns = conform(txns, RAW_TRANSACTIONS)
-    merchants = conform(merchants, MERCHANTS)
+    txns = open_checked(spark, transactions_path, RAW_TRANSACTIONS)
+    merchants = open_checked(spark, merchants_path, MERCHANTS)
     return txns, merchants
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from merchantlens.operators.enrich import build_clean_sales
-from merchantlens.operators.quality import classify_transactions, clean_rows
+from merchantlens.operators.dedup import dedup_business_key
+from merchantlens.operators.quality import APPROVED_FLAG, classify_transactions, clean_rows, passing_rows
+from merchantlens.schemas import BUSINESS_KEY
 from merchantlens.sources.tables import raw_merchants, raw_transactions
 
 
@@ -22,7 +24,22 @@ def classified(raw: DataFrame, **rules) -> DataFrame:
 
 def clean_sales(raw: DataFrame, merchants: DataFrame, **rules) -> DataFrame:
     """Clean rows with ``merchant`` attached and ``category`` filled: the input of every report."""
-    return build_clean_sales(clean_rows(classify_transactions(raw, **rules)), merchants)
+    return build_clean_sales(accepted_rows(raw, **rules), merchants)
+
+
+def accepted_rows(raw: DataFrame, **rules) -> DataFrame:
+    """The rows that the quality gate calls clean, without classifying the others.
+
+    Time and amount belong to the business key and an approved row is preferred to its twins, so
+    the filters give the same rows before deduplication, where they reach the scan.  Other keys take the full gate.
+    """
+    if not {"purchase_date", "purchase_amount"} <= set(rules.get("key", BUSINESS_KEY)):
+        return clean_rows(classify_transactions(raw, **rules))
+    return dedup_business_key(
+        passing_rows(raw, **{k: v for k, v in rules.items() if k != "key"}),
+        key=rules.get("key", BUSINESS_KEY),
+        approved=rules.get("approved", APPROVED_FLAG),
+    )
 
 
 def clean_sales_from(spark: SparkSession, folder: str) -> DataFrame:

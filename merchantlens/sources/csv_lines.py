@@ -27,7 +27,8 @@ from merchantlens.schemas import MERCHANTS_SCHEMA, MissingColumnsError
 # One RFC 4180 field: quoted with doubled inner quotes, or unquoted without quotes or commas.
 FIELD_PATTERN = r'"(?:[^"]|"")*+"|[^",]*+'
 VALID_LINE_PATTERN = r"^(?:" + FIELD_PATTERN + r")(?:,(?:" + FIELD_PATTERN + r"))*+$"
-FIELDS_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|[^",]*+)'
+# Applied to a comma and the line, so that no match is empty, not even at an empty first field.
+FIELDS_PATTERN = r",(" + FIELD_PATTERN + r")"
 # Text a typed field must match: integers are an optional minus and digits; doubles
 # are decimal or exponent notation, or one of inf, -inf and nan.
 INTEGER_PATTERN = r"^-?[0-9]+$"
@@ -91,7 +92,7 @@ def tokenize(lines: DataFrame) -> DataFrame:
     text = _strip_line(F.col("line"), F.col("line_no"))
     staged = lines.select("file_name", "line_no", text.alias("text"))
     valid = F.col("text").rlike(VALID_LINE_PATTERN)
-    raw_fields = F.regexp_extract_all(F.col("text"), F.lit(FIELDS_PATTERN), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELDS_PATTERN), 1)
     fields = F.transform(raw_fields, _decode)
     return staged.select(
         "file_name", "line_no", "text", valid.alias("valid"), F.when(valid, fields).alias("fields")
@@ -106,10 +107,12 @@ def headers(tokens: DataFrame) -> DataFrame:
 def check_headers(hdr: DataFrame, required=("merchant_id",)) -> None:
     """Fail naming the files whose header lacks a required column (reads one row per file)."""
     for col in required:
-        bad = hdr.where(~F.coalesce(F.array_contains("header", col), F.lit(False))).select("file_name").orderBy("file_name").limit(50)
-        names = [r.file_name for r in bad.collect()]
+        bad = hdr.where(~F.coalesce(F.array_contains("header", col), F.lit(False)))
+        names = [r.file_name for r in bad.select("file_name").orderBy("file_name").limit(50).collect()]
         if names:
-            raise MissingColumnsError(f"merchant CSV files {', '.join(names)}", [col])
+            more = bad.count() - len(names)
+            listed = ", ".join(names) + (f" and {more} more" if more else "")
+            raise MissingColumnsError(f"merchant CSV files {listed}", [col])
 
 
 def data_lines(tokens: DataFrame, hdr: DataFrame) -> DataFrame:

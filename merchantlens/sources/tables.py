@@ -103,17 +103,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return scan_csv_untyped(spark, path)
 
 
+def open_checked(spark: SparkSession, path: str, table: TableSchema) -> DataFrame:
+    """``path`` under the schema of ``table``; a file without a required column fails before any row is read.
+
+    CSV names are checked in the header itself, because typing would fill absent columns with NULLs.
+    """
+    if table_format(path) == "parquet":
+        return conform(scan_parquet(spark, path), table)
+    strings = require_columns(scan_csv_untyped(spark, path), table.required, table.name)
+    return conform(strings.select(*[bind_column(strings, f) for f in table.schema.fields]), table)
+
+
 def load_transactions(spark: SparkSession, path: str, *, with_ingestion_time: bool = False) -> DataFrame:
     """The transaction log under its schema; fails naming missing required columns before any row is read."""
     schema: TableSchema = RAW_TRANSACTIONS if with_ingestion_time else TRANSACTIONS
-    df = read_table(spark, path, schema.schema if table_format(path) == "csv" else None)
-    return conform(df, schema)
+    return open_checked(spark, path, schema)
 
 
 def load_merchants(spark: SparkSession, path: str) -> DataFrame:
     """The merchant dimension under its twenty-column schema."""
-    df = read_table(spark, path, MERCHANTS.schema if table_format(path) == "csv" else None)
-    return conform(df, MERCHANTS)
+    return open_checked(spark, path, MERCHANTS)
 
 
 def raw_transactions(spark: SparkSession, folder: str, name: str = "card_txns") -> DataFrame:

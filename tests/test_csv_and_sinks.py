@@ -5,6 +5,7 @@ Every delivery line and table row here is made up for the test.
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 
@@ -12,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from merchantlens.schemas import MissingColumnsError
-from merchantlens.operators.quality import classify_transactions
+from merchantlens.operators.quality import classify_transactions, clean_rows
 from merchantlens.plans import insights
 from merchantlens.plans.batch import run_batch
+from merchantlens.plans.sales import accepted_rows
 from merchantlens.sources import csv_lines
 from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_quarantine
-from merchantlens.sources.tables import raw_merchants, raw_transactions
-from tests.conftest import data_dir
+from merchantlens.sources.tables import load_merchants, load_transactions, raw_merchants, raw_transactions
+from tests.conftest import assert_same_rows, data_dir
 
 HEADER = "merchant_name,merchant_id,city_id,numerical_1"
 
@@ -85,6 +87,29 @@ def test_header_without_id_fails_naming_the_file(spark, tmp_path):
         csv_lines.parse_strings(staged(spark, tmp_path, {"c.csv": ["merchant_name,city_id", "x,1"]}))
 
 
+def test_empty_first_field_and_an_independent_reader(spark, tmp_path):
+    lines = ["merchant_name,merchant_id,city_id", ",M1,7", '"a, b",M2,', ",,", '"say ""x""",M3,8']
+    tokens = csv_lines.tokenize(staged(spark, tmp_path, {"d.csv": lines})).orderBy("line_no").collect()
+    assert [[v or "" for v in t.fields] for t in tokens] == list(csv.reader(lines))
+
+
+def test_typed_csv_without_a_required_column_fails_first(spark, tmp_path):
+    (tmp_path / "m.csv").write_text("merchant_name,city_id\nx,1\n")
+    (tmp_path / "t.csv").write_text("merchant_id,city_id\nx,1\n")
+    with pytest.raises(MissingColumnsError, match="merchant_id"):
+        load_merchants(spark, str(tmp_path / "m.csv"))
+    with pytest.raises(MissingColumnsError, match="purchase_amount"):
+        load_transactions(spark, str(tmp_path / "t.csv"))
+
+
+def test_clean_sales_filter_in_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    raw = raw_transactions(spark, data_dir("sf0.001"))
+    plan = accepted_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "EqualTo(authorized_flag,Y)" in plan and "GreaterThan(purchase_amount,0.0)" in plan
+    assert_same_rows(accepted_rows(raw).collect(), clean_rows(classify_transactions(raw)).collect())
+
+
 def test_csv_round_trip_and_overwrite(spark, tmp_path):
     df = spark.createDataFrame(
         [("a, b", 1, 0.1 + 0.2), ('say "x"', 2, None), ("  edge ", None, float("nan")), ("", 3, -0.0)],

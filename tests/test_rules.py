@@ -42,7 +42,7 @@ def statuses(spark, rows):
 
 
 def test_timestamp_bounds(spark):
-    days = [dt.datetime(2017, 5, 1), dt.datetime(2035, 1, 1), dt.datetime(1999, 12, 31, 23, 59, 59),
+    days = [dt.datetime(2011, 8, 17, 6, 30), dt.datetime(2044, 2, 29), dt.datetime(1999, 12, 31, 23, 59, 59),
             dt.datetime(2000, 1, 1), dt.datetime(2030, 1, 1), None]
     df = spark.createDataFrame([(d,) for d in days], "purchase_date timestamp_ntz")
     got = [r.ok for r in df.select(timestamp_in_range().alias("ok")).collect()]
@@ -50,7 +50,7 @@ def test_timestamp_bounds(spark):
 
 
 def test_amount_bounds(spark):
-    values = [100.0, 500.0, 1_000_000.0, -50.0, 0.0, 1_000_000.01, 2_000_000.0, float("nan"), float("inf"), float("-inf"), None]
+    values = [0.01, 73.25, 1_000_000.0, -0.01, 0.0, 1_000_000.01, 1e9, float("nan"), float("inf"), float("-inf"), None]
     df = spark.createDataFrame([(v,) for v in values], "purchase_amount double")
     got = [r.ok for r in df.select(amount_in_range().alias("ok")).collect()]
     assert got == [True, True, True] + [False] * 8
@@ -156,6 +156,12 @@ def test_display_text(spark):
     assert rows == [("1,234.50", "1,234", "true", "999", "-40.65"), ("", "", "", "-1", "0.12")]
 
 
+def test_display_rounds_the_binary_value(spark):
+    df = spark.createDataFrame([(2.665,), (2.675,), (1e21,), (float("nan"),)], "v double")
+    got = [r.v for r in format_for_display(df).collect()]
+    assert got == ["2.67", "2.67", "1,000,000,000,000,000,000,000.00", "NaN"]
+
+
 def test_quality_summary_of_empty_input(spark):
     out = {r.stage: (r.row_count, r.pct_of_input) for r in quality_summary(classify_transactions(frame(spark, []))).collect()}
     assert len(out) == 9 and all(v == (0, None) for v in out.values())

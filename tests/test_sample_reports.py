@@ -12,12 +12,12 @@ import pytest
 from merchantlens.plans import insights
 
 ROWS = [
-    ("A", 1, 1, "food", 100.0, dt.datetime(2017, 10, 15, 13), 1),
-    ("B", 1, 1, "food", 200.0, dt.datetime(2017, 10, 15, 14), 2),
-    ("C", 1, 2, "tech", 300.0, dt.datetime(2017, 10, 16, 19), 3),
-    ("D", 2, 2, "tech", 400.0, dt.datetime(2017, 11, 10, 8), 1),
-    ("E", 2, 1, "food", 500.0, dt.datetime(2017, 11, 12, 12), 1),
-    ("F", 2, 2, "tech", 600.0, dt.datetime(2017, 11, 20, 19), 2),
+    ("Kiln & Co", 11, 4, "pottery", 12.5, dt.datetime(2018, 2, 3, 9, 10), 1),
+    ("Kiln & Co", 11, 4, "pottery", 7.5, dt.datetime(2018, 2, 9, 9, 50), 0),
+    ("Reed Shop", 11, 4, "baskets", 30.0, dt.datetime(2018, 2, 28, 17, 5), 4),
+    ("Reed Shop", 12, 5, "baskets", 50.0, dt.datetime(2018, 3, 1, 17, 20), 2),
+    ("Reed Shop", 12, 5, "baskets", 20.0, dt.datetime(2018, 3, 5, 6, 0), 1),
+    ("Tin Man", 12, 5, "pottery", 8.0, dt.datetime(2018, 3, 2, 23, 59), 1),
 ]
 SCHEMA = "merchant string, city_id int, state_id int, category string, purchase_amount double, purchase_date timestamp_ntz, installments int"
 
@@ -30,8 +30,8 @@ def sales(spark):
 def test_top_merchants_in_calendar_order(sales):
     got = [tuple(r) for r in insights.top_merchants_by_city_month(sales).collect()]
     assert got == [
-        ("Oct 2017", 1, "C", 300.0, 1), ("Oct 2017", 1, "B", 200.0, 1), ("Oct 2017", 1, "A", 100.0, 1),
-        ("Nov 2017", 2, "F", 600.0, 1), ("Nov 2017", 2, "E", 500.0, 1), ("Nov 2017", 2, "D", 400.0, 1),
+        ("Feb 2018", 11, "Reed Shop", 30.0, 1), ("Feb 2018", 11, "Kiln & Co", 20.0, 2),
+        ("Mar 2018", 12, "Reed Shop", 70.0, 2), ("Mar 2018", 12, "Tin Man", 8.0, 1),
     ]
 
 
@@ -43,40 +43,40 @@ def test_top_merchants_limit_breaks_ties_by_name(spark):
 
 def test_avg_sale(sales):
     got = [tuple(r) for r in insights.avg_sale_by_merchant_state(sales).collect()]
-    assert got == [("F", 2, 600.0), ("E", 1, 500.0), ("D", 2, 400.0), ("C", 2, 300.0), ("B", 1, 200.0), ("A", 1, 100.0)]
+    assert got == [("Reed Shop", 5, 35.0), ("Reed Shop", 4, 30.0), ("Kiln & Co", 4, 10.0), ("Tin Man", 5, 8.0)]
 
 
 def test_peak_hours(sales):
     got = [tuple(r) for r in insights.peak_hours_by_category(sales).collect()]
-    assert got == [("food", "1200"), ("food", "1300"), ("food", "1400"), ("tech", "0800"), ("tech", "1900")]
+    assert got == [("baskets", "0600"), ("baskets", "1700"), ("pottery", "0900"), ("pottery", "2300")]
 
 
 def test_popular_merchants_and_primary_city(sales, spark):
     got = sorted(tuple(r) for r in insights.popular_merchants(sales).collect())
-    assert got == [("A", 1, 1), ("B", 1, 1), ("C", 1, 1), ("D", 2, 1), ("E", 2, 1), ("F", 2, 1)]
+    assert got == [("Kiln & Co", 11, 2), ("Reed Shop", 12, 3), ("Tin Man", 12, 1)]
     rows = [("M", 1, 1, "x", 1.0, dt.datetime(2017, 1, 1), 1)] * 3 + [("M", 2, 1, "x", 1.0, dt.datetime(2017, 1, 1), 1)] * 2
     assert [tuple(r) for r in insights.popular_merchants(spark.createDataFrame(rows, SCHEMA)).collect()] == [("M", 1, 5)]
 
 
 def test_top_categories_by_city(sales):
     got = sorted(tuple(r) for r in insights.top_categories_by_city(sales).collect())
-    assert got == [(1, "food", 2), (1, "tech", 1), (2, "food", 1), (2, "tech", 2)]
+    assert got == [(11, "baskets", 1), (11, "pottery", 2), (12, "baskets", 2), (12, "pottery", 1)]
 
 
 def test_revenue_tables(sales):
-    assert [tuple(r) for r in insights.top_cities_by_revenue(sales).collect()] == [(2, 1500.0, 3, 500.0), (1, 600.0, 3, 200.0)]
-    assert [tuple(r) for r in insights.top_categories_by_revenue(sales).collect()] == [("tech", 1300.0, 3), ("food", 800.0, 3)]
-    assert [tuple(r) for r in insights.revenue_by_month_of_year(sales).collect()] == [(10, 600.0, 3), (11, 1500.0, 3)]
+    assert [tuple(r) for r in insights.top_cities_by_revenue(sales).collect()] == [(12, 78.0, 3, 26.0), (11, 50.0, 3, pytest.approx(50 / 3))]
+    assert [tuple(r) for r in insights.top_categories_by_revenue(sales).collect()] == [("baskets", 100.0, 3), ("pottery", 28.0, 3)]
+    assert [tuple(r) for r in insights.revenue_by_month_of_year(sales).collect()] == [(2, 50.0, 3), (3, 78.0, 3)]
     assert [tuple(r) for r in insights.revenue_by_hour_of_day(sales).collect()] == [
-        (8, 400.0, 1), (12, 500.0, 1), (13, 100.0, 1), (14, 200.0, 1), (19, 900.0, 2)
+        (6, 20.0, 1), (9, 20.0, 2), (17, 80.0, 2), (23, 8.0, 1)
     ]
 
 
 def test_installment_model(sales, spark):
     got = {r.installments: r for r in insights.installment_profitability(sales).collect()}
     assert got[1].is_installment is False and got[1].profit_margin == pytest.approx(0.25)
-    assert got[2].revenue_collected == pytest.approx(708.4) and got[2].net_profit == pytest.approx(108.4)
-    assert got[3].profit_margin == pytest.approx(0.1355)
+    assert got[2].revenue_collected == pytest.approx(44.275) and got[2].net_profit == pytest.approx(6.775)
+    assert got[4].profit_margin == pytest.approx(0.1355)
     cash = [(None, 1.0), (-1, 1.0), (0, 1.0), (1, 0.0)]
     rows = [("M", 1, 1, "x", amount, dt.datetime(2017, 1, 1), n) for n, amount in cash]
     out = [(r.installments, r.is_installment, r.profit_margin) for r in insights.installment_profitability(spark.createDataFrame(rows, SCHEMA)).collect()]
@@ -88,7 +88,7 @@ def test_compounded_and_schedule(sales):
     assert got[1].default_probability == 0.0 and got[1].profit_margin == pytest.approx(0.25)
     assert got[2].default_probability == pytest.approx(1 - 0.771 ** 2)
     sched = [tuple(r) for r in insights.installment_cashflow_schedule(sales).collect()]
-    assert [(n, k) for n, k, *_ in sched] == [(2, 1), (2, 2), (3, 1), (3, 2), (3, 3)]
+    assert [(n, k) for n, k, *_ in sched] == [(2, 1), (2, 2), (4, 1), (4, 2), (4, 3), (4, 4)]
     for n, k, survival, payment, cumulative in sched:
         assert survival == pytest.approx(0.771 ** k)
-        assert cumulative <= {2: 800.0, 3: 300.0}[n]
+        assert cumulative <= {2: 50.0, 4: 30.0}[n]
