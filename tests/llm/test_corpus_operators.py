@@ -131,7 +131,8 @@ def test_mix_meets_its_targets(spark, docs, empty):
         taken[r.source] += r.mix.copies * r.mix.size
         target[r.source] = r.mix.target
     assert sum(target.values()) == pytest.approx(sum(r.mix.size for r in mixed))
-    assert {s: taken[s] for s in target} == pytest.approx(target, abs=5)
+    # Whole documents of up to 60 words are taken, so half of one may be missing or too much.
+    assert {s: taken[s] for s in target} == pytest.approx(target, abs=30)
     assert mix_sources(docs).count() == docs.count() and mix_sources(empty).count() == 0
 
 
