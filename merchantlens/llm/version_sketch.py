@@ -25,7 +25,7 @@ DIGESTS_PER_PART = 6
 ROUNDS = 8
 GROWTH = (1, 2, 4, 16, 256)
 
-OPENING_CHARS = 600
+OPENING_CHARS = 200
 MOST_RANGES = 4096
 DOCUMENTS_PER_RANGE = 1000
 
@@ -38,11 +38,11 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's lines.
 
-    Long lines are cut every 250 characters, and every 50 in the first 600 characters, so that short texts too have several.
+    Long lines are cut every 500 characters, and every 50 in the first 200 characters, so that short texts too have several.
     """
     opening = F.regexp_extract_all(F.substring(text, 1, OPENING_CHARS), F.lit(r"[^\n]{1,50}\n?|\n"), F.lit(0))
     rest = F.substring(text, OPENING_CHARS + 1, 2**31 - 1)
-    rest = F.regexp_extract_all(rest, F.lit(r"[^\n]{1,250}\n?|\n"), F.lit(0))
+    rest = F.regexp_extract_all(rest, F.lit(r"[^\n]{1,500}\n?|\n"), F.lit(0))
     return F.array_distinct(F.transform(F.concat(opening, rest), lambda p: F.xxhash64(p)))
 
 
