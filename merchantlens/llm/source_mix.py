@@ -99,7 +99,7 @@ def mix_sources(
     """``docs`` plus ``mix``: ``size``, ``source_size``, ``target`` and ``copies`` of each document.
 
     ``size`` counts words.  ``copies`` is between 0 and ``max_repeats``; within each source,
-    copies times sizes add up to the target as nearly as moving one document allows.
+    copies times sizes add up to the target, give or take about half of one document.
     ``prior`` names a column of positive rates to stay close to.  Null sources form one source; null
     texts have size 0; repeated rows share their fate.  An input column ``mix`` is replaced.
     """
