@@ -31,6 +31,11 @@ def hour_of_day(ts) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts) -> Column:
+    """Start of the wall-clock hour, as a ``timestamp_ntz``."""
+    return F.to_date(_col(ts)).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(_col(ts)))
+
+
 def hour_label(hour) -> Column:
     """Four-digit label of an hour: 0 is '0000', 8 is '0800', 13 is '1300'; NULL stays NULL."""
     return F.lpad((_col(hour) * F.lit(100)).cast("string"), 4, "0")

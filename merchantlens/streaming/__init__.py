@@ -1,7 +1,7 @@
 """Structured Streaming jobs: the arrival-order quality gate and the running reports.
 
-Streams read files from a landing folder in arrival order.  Repeat detection
-keeps per-key state in Spark's state store for 31 days of arrival time; sinks
-are either Spark's exactly-once file sink or ``foreachBatch`` writes keyed by
-the micro-batch id, so a replayed batch replaces its own output.
+Streams read files from a landing folder.  Every micro-batch is worked through
+with ordinary DataFrame operations and writes under its own id, so a replayed
+batch replaces its own output.  Business keys are remembered for 31 days of
+arrival time.
 """

@@ -1,4 +1,4 @@
-"""The quality gate on a stream, and the jobs built on its clean rows.
+"""The quality gate on a stream.
 
 Statuses follow the batch gate except ``duplicate``: a well-formed row is a
 duplicate when an earlier-arriving well-formed row with the same business key
@@ -14,21 +14,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from merchantlens.schemas import RAW_TRANSACTIONS_SCHEMA
-from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.quality import (
     APPROVED_FLAG,
     amount_in_range,
     missing_required,
     timestamp_in_range,
 )
-from merchantlens.streaming.repeats import mark_repeats, unpack
+from merchantlens.streaming.arrivals import RAW_COLUMNS, start_batches, write_part
+from merchantlens.streaming.repeats import mark_repeats
 
-RAW_COLUMNS = [f.name for f in RAW_TRANSACTIONS_SCHEMA.fields]
 
-
-def stream_statuses(stream: DataFrame) -> DataFrame:
-    """Every streamed row with its thirteen columns plus ``status``."""
-    rows = unpack(mark_repeats(stream, eligible=~missing_required()))
+def batch_statuses(rows: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """Every row of a micro-batch with its thirteen columns plus ``status``; seen keys live beside the checkpoint."""
+    marked = mark_repeats(rows, batch_id, f"{checkpoint}/seen_keys", eligible=~missing_required())
     status = (
         F.when(missing_required(), F.lit("malformed"))
         .when(F.col("_repeat"), F.lit("duplicate"))
@@ -38,56 +36,31 @@ def stream_statuses(stream: DataFrame) -> DataFrame:
         .when(F.col("authorized_flag") != F.lit(APPROVED_FLAG), F.lit("denied"))
         .otherwise(F.lit("clean"))
     )
-    return rows.select(*RAW_COLUMNS, status.alias("status"))
-
-
-def stream_clean_sales(stream: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Clean streamed rows with ``merchant`` and the filled category; merchants is a static table."""
-    clean = stream_statuses(stream).where(F.col("status") == F.lit("clean")).drop("status")
-    return build_clean_sales(clean, merchants)
+    return marked.select(*RAW_COLUMNS, status.alias("status"))
 
 
-def _write_gate_batch(clean_path: str, quarantine_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            (
-                tagged.where(F.col("status") == F.lit("clean")).drop("status")
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(clean_path)
-            )
-            (
-                tagged.where(F.col("status") != F.lit("clean"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("status", "batch_id").parquet(quarantine_path)
-            )
-        finally:
-            tagged.unpersist()
-
-    return write
+def batch_clean_rows(rows: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The clean rows of a micro-batch."""
+    return batch_statuses(rows, batch_id, checkpoint).where(F.col("status") == F.lit("clean")).drop("status")
 
 
 def start_quality_gate(
     stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Route clean rows to ``clean_path`` and rejected rows to ``quarantine_path`` (by status).
+    """Route clean rows to ``clean_path`` and rejected rows to ``quarantine_path`` (by status)."""
+
+    def route(rows: DataFrame, batch_id: int) -> None:
+        tagged = batch_statuses(rows, batch_id, checkpoint)
+        write_part(tagged.where(F.col("status") == F.lit("clean")).drop("status"), clean_path, batch_id)
+        write_part(tagged.where(F.col("status") != F.lit("clean")), quarantine_path, batch_id, "status")
 
-    Each micro-batch replaces only its own ``batch_id`` partitions, so a batch
-    replayed after a restart overwrites what it wrote before instead of adding to it.
-    """
-    writer = stream_statuses(stream).writeStream.foreachBatch(_write_gate_batch(clean_path, quarantine_path))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_batches(stream, route, checkpoint, available_now=available_now)
 
 
 def read_gate_output(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
     """Clean and quarantined rows together, with their status."""
-    batch_field = T.StructField("batch_id", T.LongType())
-    clean = spark.read.schema(T.StructType(RAW_TRANSACTIONS_SCHEMA.fields + [batch_field])).parquet(clean_path)
+    clean = spark.read.schema(RAW_TRANSACTIONS_SCHEMA).parquet(clean_path)
     clean = clean.select(*RAW_COLUMNS, F.lit("clean").alias("status"))
     status_field = T.StructField("status", T.StringType())
-    quarantine = spark.read.schema(T.StructType(RAW_TRANSACTIONS_SCHEMA.fields + [status_field, batch_field])).parquet(
-        quarantine_path
-    )
+    quarantine = spark.read.schema(T.StructType(RAW_TRANSACTIONS_SCHEMA.fields + [status_field])).parquet(quarantine_path)
     return clean.unionByName(quarantine.select(*RAW_COLUMNS, "status"))

@@ -1,90 +1,63 @@
-"""First-arrival repeat detection with bounded per-key state.
+"""First-arrival repeat detection across micro-batches.
 
-A row is a repeat when an earlier-arriving row with the same business key
-arrived at most ``window`` before it.  Rows of one key that arrive at the same
-instant are ordered by the batch preference (approved flag first, then the
-other columns ascending, NULLs last), so only the first of them can be new.
+A row is a repeat when a row with the same business key arrived before it, at most 31 days earlier.  Rows of
+one key that arrive at the same instant follow the batch preference (approved first, then the other columns
+ascending, NULLs last), so only the first of them can be new.
 
-The state of a key is the arrival time of its last row, kept in Spark's state
-store and dropped by an event-time timeout once the arrival watermark passes
-``last + window``; nothing older than the window is ever held.  Rows travel
-through the Python function as one JSON text each, so NaN amounts and NULLs
-come back exactly as they went in.
+Within one day of arrivals, only a key's first row can be new.  So a key needs one entry per day, with its first
+and last arrival, and a comparison with the day before it.  The entries are plain aggregates that Spark combines
+before the shuffle: a key that makes up a third of all rows still costs one row per task and day.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from merchantlens.operators.dedup import transaction_preference
 from merchantlens.schemas import BUSINESS_KEY, RAW_TRANSACTIONS_SCHEMA
-from merchantlens.streaming.arrivals import arrival_instant, wall_clock_micros
+from merchantlens.streaming.arrivals import RAW_COLUMNS, read_before, write_after
 
 REPEAT_WINDOW_DAYS = 31
-_DAY_US = 86_400_000_000
-# Columns that order rows of one key arriving at the same instant, after the approved flag.
-_TIE_COLUMNS = ["month_lag", "authorized_flag", "category", "merchant_category_id", "subsector_id", "state_id"]
-_OUT_SCHEMA = "_payload string, _repeat boolean"
-_STATE_SCHEMA = "last_us long"
-# Full microsecond timestamps in the JSON that carries each row.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "allowNonNumericNumbers": "true"}
-
-
-def _repeat_marker(window_us: int):
-    def mark(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["_arrival_us", "_not_approved"] + _TIE_COLUMNS, na_position="last", kind="mergesort")
-        arrivals = pdf["_arrival_us"].to_numpy()
-        previous = state.get[0] if state.exists else None
-        repeat = []
-        for t in arrivals:
-            t = int(t)
-            repeat.append(previous is not None and t - previous <= window_us)
-            previous = t
-        state.update((int(previous),))
-        state.setTimeoutTimestamp(int(previous + window_us) // 1000 + 1)
-        yield pd.DataFrame({"_payload": pdf["_payload"].to_numpy(), "_repeat": repeat})
-
-    return mark
 
 
 def mark_repeats(
-    stream: DataFrame,
-    *,
-    key=BUSINESS_KEY,
-    window_days: int = REPEAT_WINDOW_DAYS,
-    eligible: Column | None = None,
-    watermark_delay: str = "1 hour",
+    rows: DataFrame, batch_id: int, seen_path: str, *, eligible: Column | None = None, window_days: int = REPEAT_WINDOW_DAYS
 ) -> DataFrame:
-    """The stream's rows as ``(_payload, _repeat)``; rows outside ``eligible`` are never repeats.
+    """``rows`` of one micro-batch plus ``_repeat``; keys are remembered at ``seen_path`` for the next batches.
 
-    ``_payload`` is the row as JSON; ``unpack`` restores the columns.
+    Rows outside ``eligible`` and rows without an arrival time are never repeats and hide no others.  A file that
+    arrives out of order is compared with everything remembered; rows already written are not judged again.
     """
-    cols = [f.name for f in RAW_TRANSACTIONS_SCHEMA.fields]
-    rows = stream.select(
-        *cols,
-        F.to_json(F.struct(*cols), _JSON_OPTIONS).alias("_payload"),
-        arrival_instant().alias("_arrival"),
-        wall_clock_micros("ingested_at").alias("_arrival_us"),
-        (~F.coalesce(F.col("authorized_flag") == F.lit("Y"), F.lit(False))).alias("_not_approved"),
-    )
-    cond = F.lit(True) if eligible is None else eligible
-    watched = rows.where(cond).withWatermark("_arrival", watermark_delay)
-    marked = watched.select(*key, "_payload", "_arrival", "_arrival_us", "_not_approved", *_TIE_COLUMNS).groupBy(*key).applyInPandasWithState(
-        _repeat_marker(window_days * _DAY_US), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    window = F.expr(f"INTERVAL {window_days} DAYS")
+    watched = F.col("ingested_at").isNotNull()
+    if eligible is not None:
+        watched = watched & eligible
+    others = [c for c in RAW_COLUMNS if c != "ingested_at"]
+    first = F.min(F.struct("ingested_at", *transaction_preference(others), "_row_id"))
+    arrived = (
+        rows.where(watched)
+        .groupBy(*BUSINESS_KEY, F.to_date("ingested_at").alias("day"))
+        .agg(first.alias("first"), F.max("ingested_at").alias("last_arrival"))
+        .select(*BUSINESS_KEY, "day", F.col("first.ingested_at").alias("first_arrival"), "last_arrival", F.col("first._row_id").alias("row_id"))
     )
-    passed = rows.where(~cond).select("_payload", F.lit(False).alias("_repeat"))
-    return marked.unionByName(passed)
 
+    newest = rows.agg(F.max("ingested_at").cast("string")).first()[0]
+    recent = F.col("last_arrival") >= F.lit(newest).cast("timestamp_ntz") - window if newest else F.lit(True)
+    key_fields = ", ".join(f"{c} {RAW_TRANSACTIONS_SCHEMA[c].dataType.simpleString()}" for c in BUSINESS_KEY)
+    schema = f"{key_fields}, day date, first_arrival timestamp_ntz, last_arrival timestamp_ntz"
+    seen = read_before(rows.sparkSession, seen_path, batch_id, schema).withColumn("row_id", F.lit(None).cast("bigint"))
+
+    # An entry seen before has no row id and sorts first, so it wins over a new row of the same instant.
+    days = arrived.unionByName(seen).groupBy(*BUSINESS_KEY, "day").agg(
+        F.min(F.struct("first_arrival", "row_id")).alias("first"), F.max("last_arrival").alias("last_arrival")
+    )
+    before = F.lag("last_arrival").over(Window.partitionBy(*BUSINESS_KEY).orderBy("day"))
+    is_new = before.isNull() | (before + window < F.col("first.first_arrival"))
+    days = days.select(
+        *BUSINESS_KEY, "day", "first.first_arrival", "last_arrival", F.when(is_new, F.col("first.row_id")).alias("new_row_id")
+    )
+    days = write_after(days.where(recent | F.col("new_row_id").isNotNull()), seen_path, batch_id)
 
-def unpack(marked: DataFrame) -> DataFrame:
-    """The thirteen raw columns back from ``_payload``, plus ``_repeat``."""
-    row = F.from_json("_payload", RAW_TRANSACTIONS_SCHEMA, _JSON_OPTIONS)
-    return marked.select(row.alias("_row"), "_repeat").select("_row.*", "_repeat")
+    new_rows = days.where(F.col("new_row_id").isNotNull()).select(F.col("new_row_id").alias("_row_id"), F.lit(True).alias("_new"))
+    return rows.join(new_rows, "_row_id", "left").withColumn("_repeat", watched & F.col("_new").isNull()).drop("_new")

@@ -1,165 +1,132 @@
-"""Running reports over the stream's clean rows.
-
-* ``start_city_revenue`` keeps revenue and sale count per city in the state
-  store and rewrites the small result table after every micro-batch.
-* ``start_top_merchants`` keeps per (month, city, merchant) totals and
-  re-ranks them after every micro-batch.
-* ``start_hourly_revenue`` closes each purchase hour once the arrival clock
-  passes the hour's end plus the allowed lateness, emits it once, drops its
-  state, and tallies rows that arrive later separately.
-* ``start_clean_sales_sink`` and ``start_first_arrivals`` append to Parquet
-  through Spark's exactly-once file sink.
+"""Tables and running reports kept current from the transaction stream.
+
+Each job classifies its micro-batches itself and resumes from its own checkpoint.
+
+* ``start_clean_sales_sink`` and ``start_first_arrivals`` add each micro-batch's rows to a Parquet table.
+* ``start_city_revenue`` replaces the small table of totals per city after every micro-batch.
+* ``start_top_merchants`` ranks again only the months that a micro-batch touches.
+* ``start_hourly_revenue`` adds each micro-batch's sums per purchase hour; whether a row is late depends on that
+  row alone, so no state is kept.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from merchantlens.functions.time_labels import month_label, month_start
+from merchantlens.functions.time_labels import hour_start, month_label, month_start
+from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.ranking import top_k_per_group
-from merchantlens.streaming.arrivals import arrival_instant, wall_clock_micros
-from merchantlens.streaming.gate import RAW_COLUMNS
-from merchantlens.streaming.repeats import mark_repeats, unpack
+from merchantlens.streaming.arrivals import RAW_COLUMNS, read_before, start_batches, write_after, write_part
+from merchantlens.streaming.gate import batch_clean_rows
+from merchantlens.streaming.repeats import mark_repeats
 
-HOUR_US = 3_600_000_000
 # Rows count for their hour when they arrive before the hour's end plus this lateness.
-ALLOWED_LATENESS_US = 2 * HOUR_US
+ALLOWED_LATENESS_HOURS = 2
 
+CITY_TOTALS_SCHEMA = "city_id int, total_revenue double, total_transactions bigint"
 
-def read_clean_sales_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """The clean sales table written by ``start_clean_sales_sink``, read as a stream of its committed files."""
-    schema = spark.read.parquet(table_path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(table_path)
 
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a stream adds to, without the column that names the micro-batch."""
+    return spark.read.parquet(path).drop("batch_id")
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
+def start_clean_sales_sink(
+    stream: DataFrame, merchants: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Add clean sales to a Parquet table, exactly once across restarts; ``merchants`` is a static table."""
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def add(rows: DataFrame, batch_id: int) -> None:
+        write_part(build_clean_sales(batch_clean_rows(rows, batch_id, checkpoint), merchants), table_path, batch_id)
 
-    return write
+    return start_batches(stream, add, checkpoint, available_now=available_now)
 
 
-def start_city_revenue(clean: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Running revenue and sale count per city; the result table is replaced after each micro-batch."""
-    totals = clean.groupBy("city_id").agg(
-        F.sum("purchase_amount").alias("total_revenue"), F.count(F.lit(1)).alias("total_transactions")
-    )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_replace_table(result_path)).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+def start_first_arrivals(stream: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Add each row whose business key has not arrived in the previous 31 days."""
 
+    def add(rows: DataFrame, batch_id: int) -> None:
+        marked = mark_repeats(rows, batch_id, f"{checkpoint}/seen_keys")
+        write_part(marked.where(~F.col("_repeat")).select(*RAW_COLUMNS), table_path, batch_id)
 
-def start_top_merchants(sales: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True, k: int = 5) -> StreamingQuery:
-    """Per (month, city, merchant) totals in state; the top ``k`` per month and city rewritten each micro-batch."""
-    totals = sales.groupBy(month_start("purchase_date").alias("_month"), "city_id", "merchant").agg(
-        F.sum("purchase_amount").alias("purchase_total"), F.count(F.lit(1)).alias("no_of_sales")
-    )
+    return start_batches(stream, add, checkpoint, available_now=available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = _rank_month_totals(batch, k)
-        ranked.write.mode("overwrite").parquet(result_path)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+def start_city_revenue(stream: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Running revenue and sale count per city; the result table is replaced after each micro-batch."""
 
+    def update(rows: DataFrame, batch_id: int) -> None:
+        arrived = batch_clean_rows(rows, batch_id, checkpoint).groupBy("city_id").agg(
+            F.sum("purchase_amount").alias("total_revenue"), F.count(F.lit(1)).alias("total_transactions")
+        )
+        before = read_before(rows.sparkSession, f"{checkpoint}/city_totals", batch_id, CITY_TOTALS_SCHEMA)
+        totals = before.unionByName(arrived).groupBy("city_id").agg(
+            F.sum("total_revenue").alias("total_revenue"), F.sum("total_transactions").alias("total_transactions")
+        )
+        write_after(totals, f"{checkpoint}/city_totals", batch_id).write.mode("overwrite").parquet(result_path)
 
-def _rank_month_totals(totals: DataFrame, k: int) -> DataFrame:
-    top = top_k_per_group(totals, ["_month", "city_id"], [F.col("purchase_total").desc(), F.col("merchant").asc()], k)
-    return top.select(month_label("_month").alias("month"), "city_id", "merchant", "purchase_total", "no_of_sales")
+    return start_batches(stream, update, checkpoint, available_now=available_now)
 
 
-def start_clean_sales_sink(sales: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Append clean sales to a Parquet table, exactly once across restarts."""
-    writer = sales.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(table_path)
+def start_top_merchants(
+    stream: DataFrame, merchants: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True, k: int = 5
+) -> StreamingQuery:
+    """The top ``k`` merchants per calendar month and city, one folder per month.
 
+    Totals are stored per month and micro-batch.  Clean sales span at most 30 years, so the list of months is short.
+    """
+    totals_path = f"{checkpoint}/merchant_totals"
 
-def start_first_arrivals(stream: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Append each row whose business key has not arrived in the previous 31 days."""
-    kept = unpack(mark_repeats(stream)).where(~F.col("_repeat")).select(*RAW_COLUMNS)
-    writer = kept.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(table_path)
-
-
-# --- hourly revenue with late rows -------------------------------------------------------------
-
-HOURLY_SCHEMA = "window_start timestamp_ntz, total_revenue double, total_transactions long, late_rows long"
-_HOURLY_STATE = "revenue double, admitted long, late long, close_us long"
-
-
-def _hourly_windows(lateness_us: int):
-    def step(key, batches, state):
-        (window_start,) = key
-        if state.hasTimedOut:
-            revenue, admitted, late, _ = state.get
-            state.remove()
-            yield pd.DataFrame({"window_start": [window_start], "total_revenue": [revenue], "total_transactions": [admitted], "late_rows": [late]})
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        close_us = int(pdf["_start_us"].iloc[0]) + HOUR_US + lateness_us
-        on_time = pdf["_arrival_us"].to_numpy() < close_us
-        if state.exists:
-            revenue, admitted, late, close_us = state.get
-        elif on_time.any():
-            revenue, admitted, late = 0.0, 0, 0
-        else:
-            # The window was emitted already (or never opened on time): report the late rows alone.
-            yield pd.DataFrame({"window_start": [window_start], "total_revenue": [0.0], "total_transactions": [0], "late_rows": [int(len(pdf))]})
-            return
-        revenue += float(pdf["purchase_amount"].to_numpy()[on_time].sum())
-        admitted += int(on_time.sum())
-        late += int((~on_time).sum())
-        state.update((revenue, admitted, late, close_us))
-        state.setTimeoutTimestamp(close_us // 1000 + 1)
-
-    return step
+    def update(rows: DataFrame, batch_id: int) -> None:
+        sales = build_clean_sales(batch_clean_rows(rows, batch_id, checkpoint), merchants)
+        arrived = sales.groupBy(month_start("purchase_date").alias("month_start"), "city_id", "merchant").agg(
+            F.sum("purchase_amount").alias("purchase_total"), F.count(F.lit(1)).alias("no_of_sales")
+        )
+        write_part(arrived, totals_path, batch_id, "month_start")
+        stored = rows.sparkSession.read.schema(arrived.withColumn("batch_id", F.lit(0).cast("bigint")).schema).parquet(totals_path)
+        months = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("month_start").distinct().collect()]
+        totals = stored.where(F.col("month_start").isin(months) & (F.col("batch_id") <= batch_id))
+        totals = totals.groupBy("month_start", "city_id", "merchant").agg(
+            F.sum("purchase_total").alias("purchase_total"), F.sum("no_of_sales").alias("no_of_sales")
+        )
+        top = top_k_per_group(totals, ["month_start", "city_id"], [F.col("purchase_total").desc(), F.col("merchant").asc()], k)
+        top = top.select("month_start", month_label("month_start").alias("month"), "city_id", "merchant", "purchase_total", "no_of_sales")
+        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(result_path)
+
+    return start_batches(stream, update, checkpoint, available_now=available_now)
 
 
 def start_hourly_revenue(
-    clean: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True, lateness_us: int = ALLOWED_LATENESS_US
+    stream: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True, lateness_hours: int = ALLOWED_LATENESS_HOURS
 ) -> StreamingQuery:
-    """Emit each purchase hour once the arrival clock passes its end plus the lateness; tally later rows.
-
-    State lives only for open hours; a late row for a closed hour is written as
-    a separate tally row with zero revenue.
-    """
-    rows = clean.select(
-        F.date_trunc("hour", F.col("purchase_date")).cast("timestamp_ntz").alias("window_start"),
-        "purchase_amount",
-        arrival_instant().alias("_arrival"),
-        wall_clock_micros("ingested_at").alias("_arrival_us"),
-    ).withColumn("_start_us", wall_clock_micros("window_start"))
-    windows = rows.withWatermark("_arrival", "1 hour").groupBy("window_start").applyInPandasWithState(
-        _hourly_windows(lateness_us), HOURLY_SCHEMA, _HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = windows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(result_path)
-
-
-def hourly_revenue_result(spark: SparkSession, result_path: str, checkpoint: str) -> DataFrame:
-    """Emitted hours and late tallies, plus the hours still open in the state store, one row per hour."""
-    emitted = spark.read.schema(HOURLY_SCHEMA).parquet(result_path)
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-        open_hours = state.select(
-            F.col("key.window_start").alias("window_start"),
-            F.col("value.groupState.revenue").alias("total_revenue"),
-            F.col("value.groupState.admitted").alias("total_transactions"),
-            F.col("value.groupState.late").alias("late_rows"),
+    """Add each micro-batch's revenue, admitted rows and late rows per purchase hour; read with ``hourly_revenue``."""
+    close = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
+    admitted = F.coalesce(F.col("ingested_at") < close, F.lit(False))
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        clean = batch_clean_rows(rows, batch_id, checkpoint).withColumn("window_start", hour_start("purchase_date"))
+        hours = clean.groupBy("window_start").agg(
+            F.coalesce(F.sum(F.when(admitted, F.col("purchase_amount"))), F.lit(0.0)).alias("total_revenue"),
+            F.count_if(admitted).alias("total_transactions"),
+            F.count_if(~admitted).alias("late_rows"),
         )
-        rows = emitted.unionByName(open_hours)
-    except Exception:
-        rows = emitted
-    out = rows.groupBy("window_start").agg(
+        write_part(hours, result_path, batch_id)
+
+    return start_batches(stream, add, checkpoint, available_now=available_now)
+
+
+def hourly_revenue(
+    spark: SparkSession, result_path: str, *, closed_at: str | None = None, lateness_hours: int = ALLOWED_LATENESS_HOURS
+) -> DataFrame:
+    """One row per purchase hour; with ``closed_at``, a wall-clock time, only hours that take no more rows by then."""
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    hours = read_parts(spark, result_path)
+    if closed_at is not None:
+        hours = hours.where(end + F.expr(f"INTERVAL {lateness_hours} HOURS") <= F.lit(closed_at).cast("timestamp_ntz"))
+    return hours.groupBy("window_start").agg(
         F.sum("total_revenue").alias("total_revenue"),
-        F.sum("total_transactions").cast("bigint").alias("total_transactions"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-    )
-    return out.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "total_revenue", "total_transactions", "late_rows")
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("late_rows").alias("late_rows"),
+    ).select("window_start", end.alias("window_end"), "total_revenue", "total_transactions", "late_rows")
