@@ -150,9 +150,10 @@ def repeated_windows(docs: DataFrame, text: str = "text", min_bytes: int = 400)
     texts = texts.where(F.octet_length("text") >= min_bytes)
     steps = Steps(docs.sparkSession, "passages")
     runs = steps.write(texts.mapInArrow(_emit_runs(min_bytes), RUNS), "runs")
-    buckets = runs.groupBy("gram").count().where("count > 1").select("gram")
+    # Written first, so that both sides of the join are shuffled anew and Spark can split a gram that is everywhere.
+    buckets = steps.write(runs.groupBy("gram").count().where("count > 1").select("gram"), "grams")
     runs = steps.write(runs.join(buckets, "gram").select(runs.columns), "buckets")
-    steps.free("runs")
+    steps.free("runs", "grams")
     ranked = steps.write(
         runs.groupBy("gram", "print").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct(*TEXT_KEY, "start", "n")).alias("sample")
