@@ -172,12 +172,12 @@ def repeated_windows(docs: DataFrame, text: str = "text", min_bytes: int = 400)
     distinct = texts.groupBy(*TEXT_KEY).agg(F.first("text").alias("text"))
     opened = asked.join(distinct, TEXT_KEY).select(*TEXT_KEY, "text", "runs")
     windows = steps.write(opened.mapInArrow(_open_runs(min_bytes), WINDOWS), "windows")
-    twice = windows.groupBy("print", "gram").count().where("count > 1").select("print", "gram")
+    twice = steps.write(windows.groupBy("print", "gram").count().where("count > 1").select("print", "gram"), "twice")
     edges = windows.join(twice, ["print", "gram"], "left_semi")
     found = tied.select(*TEXT_KEY, "start", "n").union(edges.select(*TEXT_KEY, "start", F.lit(1).alias("n")))
     found = found.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     found = steps.write(found, "found")
-    steps.free("buckets", "ranks", "windows")
+    steps.free("buckets", "ranks", "windows", "twice")
     return found
 
 
