@@ -1,13 +1,10 @@
-"""Exact per-group order statistics without holding a group in one task.
-
-A median needs the values of a group in order.  Sorting by group alone would
-send a large group to one task, so rows are range-partitioned on
-``(group, value)``: Spark samples the boundaries, and a large group spreads over
-many partitions.  Within each partition rows are sorted, so a row's rank in its
-group is the number of the group's rows in earlier partitions (a small table of
-per-partition counts, aggregated with a window over at most partitions x groups
-rows) plus its position in its own partition.  The rows at the wanted ranks
-are then picked out with an equi-join on ``(group, rank)``.
+"""Exact per-group medians without holding a group in one task.
+
+Rows are first counted per (group, value), which Spark combines before the shuffle, so a value that fills
+a third of the table is one row.  The counted values are range-partitioned on ``(group, value)``
+and written in that order, one part per partition: a large group spreads over many parts.  The number of
+rows in the parts before tells in which part a middle rank falls, and only those parts are
+then numbered value by value.
 """
 
 from __future__ import annotations
@@ -15,35 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchantlens.sources.workspace import written
 
-def ranked_within_group(df: DataFrame, group: str, value: str, num_partitions: int | None = None) -> DataFrame:
-    """``(group, value, _rank)`` with ranks 1..n per group in ascending value order (ties in any order)."""
-    slim = df.select(group, value)
-    spread = slim.repartitionByRange(num_partitions, group, value) if num_partitions else slim.repartitionByRange(group, value)
-    ordered = spread.sortWithinPartitions(group, value).select(
-        group, value, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
-    )
-    pieces = ordered.groupBy(group, "_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(group, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = ordered.join(offsets, [group, "_part"])
-    return ranked.select(group, value, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("_rank"))
 
+def value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``(group, value, n)``: how many rows of each group hold each value."""
+    return df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
 
-def exact_medians(df: DataFrame, group: str, value: str, alias: str = "median") -> DataFrame:
-    """``(group, alias)``: the middle value, or the mean of the two middle values for an even count."""
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_cnt"))
-    wanted = counts.select(
-        group,
-        F.explode(F.array_distinct(F.array(F.floor((F.col("_cnt") + 1) / 2), F.floor(F.col("_cnt") / 2) + 1))).alias("_rank"),
-    ).select(group, F.col("_rank").cast("bigint"))
-    picked = ranked_within_group(df, group, value).join(wanted, [group, "_rank"])
-    return picked.groupBy(group).agg(F.avg(value).alias(alias))
+
+def exact_medians(counts: DataFrame, group: str, value: str, alias: str = "median") -> DataFrame:
+    """``(group, alias)`` from ``value_counts``: the middle value, or the mean of the two middle values for an even count."""
+    # Written once: the parts must be the same ones when they are counted and when they are numbered.
+    parts = written(
+        counts.repartitionByRange(group, value).select(group, value, "n", F.spark_partition_id().alias("_part")),
+        "value_counts",
+    )
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy(group, "_part").agg(F.sum("n").alias("_rows"))
+    sizes = sizes.withColumns({
+        "_start": F.coalesce(F.sum("_rows").over(before), F.lit(0)),
+        "_total": F.sum("_rows").over(Window.partitionBy(group)),
+    })
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    holding = sizes.where((F.col("_start") < high) & (F.col("_start") + F.col("_rows") >= low))
+    upto = Window.partitionBy(group, "_part").orderBy(value)
+    ranked = parts.join(holding, [group, "_part"]).withColumn("_last", F.col("_start") + F.sum("n").over(upto))
+    first = F.col("_last") - F.col("n") + 1
+    hits = F.when((first <= low) & (F.col("_last") >= low), 1).otherwise(0) + F.when(
+        (first <= high) & (F.col("_last") >= high), 1
+    ).otherwise(0)
+    picked = ranked.select(group, value, hits.alias("_hits")).where("_hits > 0")
+    return picked.groupBy(group).agg((F.sum(F.col(value) * F.col("_hits")) / 2).alias(alias))
 
 
 def median_and_mad(df: DataFrame, group: str, value: str) -> DataFrame:
     """``(group, median, mad)``: the median and the median absolute deviation from it."""
-    med = exact_medians(df, group, value)
-    dev = df.select(group, value).join(med, group).select(group, F.abs(F.col(value) - F.col("median")).alias("_dev"))
-    mad = exact_medians(dev, group, "_dev", "mad")
-    return med.join(mad, group)
+    counts = written(value_counts(df, group, value), "amount_counts")
+    medians = written(exact_medians(counts, group, value), "medians")
+    distance = counts.join(medians, group).select(group, F.abs(F.col(value) - F.col("median")).alias("_distance"), "n")
+    distances = distance.groupBy(group, "_distance").agg(F.sum("n").alias("n"))
+    return medians.join(exact_medians(distances, group, "_distance", "mad"), group)

@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 1% keeps nearly every estimate within 5%.
-DISTINCT_RSD = 0.01
+# 2^13 HyperLogLog registers keep the standard error near 1%, so nearly every estimate is within 5%.
+DISTINCT_BITS = 13
 # Greenwald-Khanna accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, group_by, column: str, alias: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL values of ``column`` per group; 0 when all are NULL."""
-    return df.groupBy(*group_by).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias))
+def approx_distinct(df: DataFrame, group_by, column: str, alias: str, bits: int = DISTINCT_BITS) -> DataFrame:
+    """Estimated distinct non-NULL values of ``column`` per group; 0 when all are NULL.
+
+    The sketches list the values of small groups and take their full size, ``2^bits`` registers, only for large ones.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(bits)))
+    return df.groupBy(*group_by).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(alias))
 
 
 def approx_quantiles(

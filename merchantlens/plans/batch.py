@@ -9,8 +9,8 @@ Output layout under the output folder::
 A rerun replaces every output: the quarantine is overwritten as a whole, so a
 reason without rows in this run disappears, and each table folder is replaced
 by Spark's overwrite, whose committer never exposes a stopped write's files.
-The classified table is checkpointed to the shared folder so that the
-quarantine and the clean sales are written from one classification, and the
+The classified table is written once to the shared folder so that the
+quarantine and the clean sales come from one classification, and the
 reports read the written clean sales, which cuts the lineage before the ten
 aggregations.
 """
@@ -25,6 +25,7 @@ from merchantlens.operators.quality import classify_transactions, clean_rows
 from merchantlens.plans import insights
 from merchantlens.sources.sinks import check_format, publish_results, write_parquet, write_quarantine
 from merchantlens.sources.tables import open_checked
+from merchantlens.sources.workspace import written
 
 # The ten published reports, in publishing order.
 RESULT_TABLES = [
@@ -68,7 +69,7 @@ def run_batch(
     check_format(fmt)
     txns, merchants = load_inputs(spark, transactions_path, merchants_path)
     out = output_folder.rstrip("/")
-    classified = classify_transactions(txns, **rules).checkpoint(eager=True)
+    classified = written(classify_transactions(txns, **rules), "classified")
     write_quarantine(classified, f"{out}/quarantine")
     write_parquet(build_clean_sales(clean_rows(classified), merchants), f"{out}/clean_sales")
     sales = spark.read.parquet(f"{out}/clean_sales")

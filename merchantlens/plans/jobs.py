@@ -23,7 +23,7 @@ from merchantlens.plans.sales import clean_sales_from
 from merchantlens.sources import csv_lines
 from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_parquet, write_quarantine
 from merchantlens.sources.tables import load_transactions, raw_merchants, raw_transactions, read_table, scan_csv_typed
-from merchantlens.sources.workspace import new_run_folder
+from merchantlens.sources.workspace import new_run_folder, written
 
 
 def run_top_merchants_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def run_read_table_by_suffix(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_gate_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with its status; the rejected rows are written to a quarantine partitioned by status."""
-    classified = classify_transactions(raw_transactions(spark, folder)).checkpoint(eager=True)
+    classified = written(_classified(spark, folder), "classified")
     write_quarantine(classified, new_run_folder(spark, "quarantine"))
     return classified
 
@@ -310,7 +310,7 @@ def run_batch_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 def run_publish_ten_results(spark: SparkSession, folder: str) -> DataFrame:
     from merchantlens.plans.batch import RESULT_TABLES
 
-    sales = clean_sales_from(spark, folder)
+    sales = run_clean_sales_build(spark, folder)
     tables = [(name, (lambda f=fn: f(sales))) for name, fn in RESULT_TABLES]
     return publish_results(spark, tables, new_run_folder(spark, "publish"), "parquet")
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from merchantlens.functions.time_labels import month_start
 from merchantlens.operators.ranking import argmax_per_group
 from merchantlens.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from merchantlens.operators.robust_stats import median_and_mad
 from merchantlens.plans.sales import with_clean_sales
+from merchantlens.sources.workspace import written
 
 
 def merchant_scorecard(sales: DataFrame) -> DataFrame:
     """One row per merchant: revenue, reach, timing, main category and installment share.
 
-    Sales are first reduced to one row per (merchant, city, state, category);
+    Sales are first reduced to one row per (merchant, city, state, category), which is written once;
     every per-merchant figure is an aggregate of that much smaller table, and
     the pieces join on ``merchant`` with one row per side.
     """
@@ -25,6 +27,7 @@ def merchant_scorecard(sales: DataFrame) -> DataFrame:
         F.min("purchase_date").alias("first_sale"),
         F.max("purchase_date").alias("last_sale"),
     )
+    cell = written(cell, "merchant_cells")
     base = cell.groupBy("merchant").agg(
         F.sum("rev").alias("total_revenue"),
         F.sum("n").cast("bigint").alias("total_transactions"),
@@ -112,8 +115,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean_sales)"""
 
 def statistical_amount_outliers(sales: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Clean sales whose amount lies more than ``threshold`` median absolute deviations from its category's median."""
-    from merchantlens.operators.robust_stats import median_and_mad
-
+    sales = written(sales, "clean_sales")
     stats = median_and_mad(sales, "category", "purchase_amount")
     scored = sales.join(stats, "category").withColumn("_dist", F.abs(F.col("purchase_amount") - F.col("median")))
     flagged = scored.where((F.col("mad") > 0) & (F.col("_dist") > F.lit(threshold) * F.col("mad")))

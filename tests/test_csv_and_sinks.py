@@ -8,6 +8,7 @@ from __future__ import annotations
 import csv
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,17 @@ def test_empty_first_field_and_an_independent_reader(spark, tmp_path):
     assert [[v or "" for v in t.fields] for t in tokens] == list(csv.reader(lines))
 
 
+def test_all_delivered_lines_match_an_independent_reader(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/merchant_csv_lines.parquet")
+    csv_lines.stage_files(lines, str(tmp_path / "stage"))
+    tokens = csv_lines.tokenize(csv_lines.read_staged_lines(spark, str(tmp_path / "stage")))
+    got = {(r.file_name, r.line_no): [v or "" for v in r.fields] for r in tokens.collect()}
+    texts = {(r.file_name, r.line_no): r.line.removeprefix("\ufeff").rstrip("\r") for r in lines.collect()}
+    expected = {at: next(csv.reader([text], escapechar="\\")) or [""] for at, text in texts.items() if at in got}
+    assert got == expected
+    assert {at for at, text in texts.items() if text and at[1] > 1} <= set(got)
+
+
 def test_typed_csv_without_a_required_column_fails_first(spark, tmp_path):
     (tmp_path / "m.csv").write_text("merchant_name,city_id\nx,1\n")
     (tmp_path / "t.csv").write_text("merchant_id,city_id\nx,1\n")
@@ -160,16 +172,25 @@ def test_publish_continues_past_a_failure(spark, tmp_path):
     assert not os.path.exists(tmp_path / "x")
 
 
-def test_batch_rerun_equals_one_run(spark, tmp_path):
+def test_batch_rerun_replaces_a_stopped_run_over_other_input(spark, tmp_path):
     folder = data_dir("sf0.001")
     txns, merchants = f"{folder}/card_txns.parquet", f"{folder}/merchants.parquet"
-    out = str(tmp_path / "run")
-    first = {r.table: r.row_count for r in run_batch(spark, txns, merchants, out, "csv").collect()}
-    second = {r.table: (r.row_count, r.status) for r in run_batch(spark, txns, merchants, out, "csv").collect()}
-    assert len(second) == 10 and all(s == "written" for _, s in second.values())
-    assert {k: v for k, (v, _) in second.items()} == first
-    expected = insights.top_merchants_by_city_month(spark.read.parquet(f"{out}/clean_sales")).count()
-    assert second["top_merchants_by_city_month"][0] == expected
+    other, out, single = str(tmp_path / "other.parquet"), str(tmp_path / "run"), str(tmp_path / "single")
+    # Made-up earlier input: nothing denied, every city unknown.
+    earlier = raw_transactions(spark, folder).withColumns({"authorized_flag": F.lit("Y"), "city_id": F.lit(-1)})
+    earlier.write.parquet(other)
+    run_batch(spark, other, merchants, out, "parquet").collect()
+    # A stopped write leaves a table without its success marker and with files under _temporary.
+    os.remove(f"{out}/top_cities_by_revenue/_SUCCESS")
+    shutil.copytree(f"{out}/clean_sales", f"{out}/top_cities_by_revenue/_temporary/0")
+
+    manifest = run_batch(spark, txns, merchants, out, "parquet").collect()
+    assert_same_rows(manifest, run_batch(spark, txns, merchants, single, "parquet").collect())
+    assert {r.status for r in manifest} == {"written"} and len(manifest) == 10
+    for table in ["clean_sales", "quarantine", *[r.table for r in manifest]]:
+        again, once = spark.read.parquet(f"{out}/{table}"), spark.read.parquet(f"{single}/{table}")
+        assert_same_rows(again.collect(), once.collect())
+    assert not os.path.exists(f"{out}/top_cities_by_revenue/_temporary")
 
 
 def test_empty_clean_sales_give_empty_tables(spark, tmp_path):

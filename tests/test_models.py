@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
 from pyspark.sql import functions as F
 
 from merchantlens.plans import jobs, risk
 from merchantlens.plans.profiles import APPROX_DISTINCT_CUSTOMERS_BY_MERCHANT_SQL
+from merchantlens.plans.segments import RATIO_COLUMNS, SALES_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -39,6 +41,13 @@ def test_quantiles_are_actual_values_in_order(spark):
         sales.distinct(), ["category", "purchase_amount"], "left_anti"
     )
     assert missing.count() == 0
+    amounts = {c: np.sort(a.to_numpy()) for c, a in sales.toPandas().groupby("category")["purchase_amount"]}
+    for row in q.collect():
+        values = amounts[row.category]
+        assert row.n == len(values)
+        for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            first, last = np.searchsorted(values, value) + 1, np.searchsorted(values, value, side="right")
+            assert first - 0.01 * row.n <= np.ceil(share * row.n) <= last + 0.01 * row.n
 
 
 def test_segments_cover_every_merchant_with_sales(spark):
@@ -46,4 +55,11 @@ def test_segments_cover_every_merchant_with_sales(spark):
     seg = jobs.run_merchant_segments(spark, folder).cache()
     ids = jobs.clean_sales_from(spark, folder).select("merchant_id").distinct()
     assert seg.count() == ids.count() == seg.select("merchant_id").distinct().count()
-    assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(5))
+    rows = seg.toPandas()
+    assert set(rows["segment"]) == set(range(5))
+    # Nearly every merchant is nearest to the centre of its own segment.
+    points = rows[RATIO_COLUMNS + SALES_COLUMNS].to_numpy()
+    points = (points - points.mean(axis=0)) / np.maximum(points.std(axis=0), 1e-12)
+    centres = np.stack([points[rows["segment"] == s].mean(axis=0) for s in range(5)])
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    assert (nearest == rows["segment"]).mean() >= 0.9
