@@ -47,7 +47,8 @@ def _points(docs: DataFrame, key: str, text: str, categories: list[str]) -> Data
     groups = rows.groupBy("text_hash", "text_crc").agg(
         _length_position(F.first("size")).cast("long").alias("place0"), *[F.min(p).alias(p) for p in places]
     )
-    return rows.drop(*places).join(groups, ["text_hash", "text_crc"])
+    # Written first, so that both sides of the join are shuffled anew and Spark can split a text with many copies.
+    return rows.drop(*places).join(written(groups, "shard-groups"), ["text_hash", "text_crc"])
 
 
 def _cuts(points: DataFrame, nodes: DataFrame, tolerated: float) -> DataFrame:
