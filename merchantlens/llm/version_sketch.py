@@ -6,8 +6,9 @@ of its digests and that of their checksums.  Subtracting the tables of two versi
 cancels what they share.  Cells that hold a single digest then give it away, which
 opens further cells, until the differing paragraphs are all recovered.
 
-When a table is too small for the difference, a larger one is tried.  A larger table is a row of
-small ones that divide the digests among them, so the work grows with the text only.
+A difference can be larger than a table holds, so a row of tables divides the digests among them.
+Those that cannot be emptied have their digests dealt out anew, more finely.  What even then stays closed is counted
+by comparing the digests themselves, so the result is exact for texts of any length.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ THIRD = 7
 CELLS = 3 * THIRD
 DIGESTS_PER_PART = 6
 ROUNDS = 8
-GROWTH = (1, 2, 4, 16, 256)
 
 OPENING_CHARS = 200
 MOST_RANGES = 4096
@@ -129,40 +129,67 @@ def _peeled(cells: Column) -> Column:
     )
 
 
+def _dealt(signed: Column, parts: Column, turn: int) -> Column:
+    """``signed`` divided among up to ``parts`` arrays by all bits of the digests, in another way each ``turn``."""
+
+    def groups(placed: Column) -> Column:
+        first = F.filter(
+            F.sequence(F.lit(1), F.size(placed)),
+            lambda i: (i == 1) | (F.get(placed, i - 1)["part"] != F.get(placed, i - 2)["part"]),
+        )
+        return _bound(
+            F.concat(first, F.array(F.size(placed) + 1)),
+            lambda at: F.transform(
+                F.sequence(F.lit(1), F.size(at) - 1),
+                lambda i: F.slice(placed, F.get(at, i - 1), F.get(at, i) - F.get(at, i - 1)),
+            ),
+        )
+
+    placed = F.transform(
+        signed,
+        lambda x: F.struct(F.pmod(F.xxhash64(x["digest"], F.lit(turn)), parts).alias("part"), x["n"], x["digest"], x["cells"]),
+    )
+    return _bound(F.sort_array(placed), groups)
+
+
+def _compared(signed: Column) -> Column:
+    """How many digests of ``signed`` have no counterpart of the other sign, by comparing them all."""
+
+    def of(n: int) -> Column:
+        return F.transform(F.filter(signed, lambda x: x["n"] == n), lambda x: x["digest"])
+
+    return F.size(F.array_except(of(1), of(-1))) + F.size(F.array_except(of(-1), of(1)))
+
+
+def _recovered(signed: Column, parts: Column, turn: int, otherwise: Callable[[Column], Column]) -> Column:
+    """How many digests of ``signed`` do not cancel, by one table per part; ``otherwise`` counts parts that stay closed."""
+
+    def count(part: Column) -> Column:
+        return _bound(_peeled(_add(_empty(), part)), lambda found: F.when(found >= 0, found).otherwise(otherwise(part)))
+
+    return F.aggregate(F.transform(_dealt(signed, parts, turn), count), F.lit(0), lambda x, y: x + y)
+
+
 def differing_paragraphs(a: Column, b: Column) -> Column:
     """Number of digests in one of two arrays only, recovered from the difference of their tables.
 
     Pass stored columns: Spark would compute other expressions anew for every cell.
     """
 
-    def attempt(parts: Column) -> Column:
-        def part(i: Column) -> Column:
-            def mine(digest: Column) -> Column:
-                return F.pmod(F.shiftrightunsigned(digest, 48), parts) == i
-
-            signed = F.concat(_signed(F.filter(a, mine), 1), _signed(F.filter(b, mine), -1))
-            return _peeled(_add(_empty(), signed))
-
-        found = F.transform(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1), part)
-        return _bound(found, lambda f: F.when(F.array_min(f) < 0, -1).otherwise(F.aggregate(f, F.lit(0), lambda x, y: x + y)))
+    def again(part: Column) -> Column:
+        return _recovered(part, F.size(part), 1, _compared)
 
+    signed = F.concat(_signed(a, 1), _signed(b, -1))
     parts = F.ceil((F.size(a) + F.size(b)) / DIGESTS_PER_PART).cast("int")
-    return F.aggregate(
-        F.transform(F.array(*map(F.lit, GROWTH)), lambda growth: parts * growth),
-        F.lit(-1),
-        lambda found, tried: F.when(found >= 0, found).otherwise(attempt(tried)),
-    )
+    return F.when(F.size(a) + F.size(b) == 0, 0).otherwise(_bound(signed, lambda s: _recovered(s, parts, 0, again)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common paragraphs among all of two digest arrays; 1 for two empty texts.
-
-    A difference that no table size resolves counts as total.
-    """
+    """Share of common paragraphs among all of two digest arrays; 1 for two empty texts."""
     total = F.size(a) + F.size(b)
     return _bound(
         differing_paragraphs(a, b),
-        lambda d: F.when(total == 0, 1.0).when(d < 0, 0.0).otherwise((total - d) / (total + d)),
+        lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)),
     )
 
 

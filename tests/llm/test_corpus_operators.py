@@ -161,6 +161,17 @@ def test_likeness_is_the_share_of_common_paragraphs(spark, docs, texts):
         assert row.like == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_likeness_of_long_texts_and_clashing_digests_is_exact(spark):
+    rng = np.random.default_rng(8)
+    long = rng.integers(-(2**63), 2**63 - 1, 15_000).tolist()
+    # Made-up digests that all fall into the same three cells.
+    clashing = [7 * i for i in range(1, 61)]
+    pairs = [(long[:10_000], long[5_000:]), (clashing[:2] + long[:6], long[:6]), (clashing[:40], clashing[20:])]
+    frame = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    got = [row.like for row in frame.select(likeness(frame.a, frame.b).alias("like")).collect()]
+    assert got == pytest.approx([len(set(a) & set(b)) / len(set(a) | set(b)) for a, b in pairs])
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
