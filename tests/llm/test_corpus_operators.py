@@ -172,6 +172,14 @@ def test_likeness_of_long_texts_and_clashing_digests_is_exact(spark):
     assert got == pytest.approx([len(set(a) & set(b)) / len(set(a) | set(b)) for a, b in pairs])
 
 
+def test_small_edits_of_a_long_line_leave_most_of_it_alike(spark):
+    line = "".join(f"{i:05d} " for i in range(200))
+    edited = line[:400] + "#" + line[401:900] + "#" + line[901:]
+    frame = spark.createDataFrame([(line, edited)], "a string, b string")
+    frame = frame.select(paragraph_digests(frame.a).alias("a"), paragraph_digests(frame.b).alias("b"))
+    assert frame.select(likeness(frame.a, frame.b)).first()[0] > 0.7
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
