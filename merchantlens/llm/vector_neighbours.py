@@ -1,12 +1,16 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass draws random directions and gives every vector the string of signs and rounded values it has
-along them.  Sorted by these strings, similar vectors stand close together, and each
-is compared with a bounded number of its neighbours.  Several passes with other directions find the
-pairs that one of them tears apart.  Verified pairs are united across passes.
+Vectors of a label with at most ``BLOCK`` distinct ones are all compared with each other.  For larger labels, each
+pass draws random directions and gives every vector the string of rounded values it has along them.  Sorted by
+these strings, similar vectors stand close together, and each is compared with ``BLOCK`` neighbours or more, so the
+strings need to tell apart only what a block cannot hold, however crowded the place.
 
-Equal vectors are one row throughout, so thousands of copies cost nothing.  The bounded windows
-cannot count all links inside a dense group.  That is done afterwards, and exactly:
+A pass tears some pairs apart, the more the larger or denser the label.  So passes with other directions follow in
+turns, until a whole turn joins no further groups.  A pair that a pass finds with probability p is then missed
+with probability (1 - p) to the power of all passes.
+
+Equal vectors are one row throughout, so thousands of copies cost nothing.  A block returns one link per vector that
+joins its groups, not every pair.  All links are counted afterwards, and exactly:
 within each component, every vector is compared with every other in blocks, and only
 the counts leave a block.
 """
@@ -23,9 +27,9 @@ from pyspark.sql import functions as F
 from merchantlens.llm.components import connected_components
 from merchantlens.llm.steps import written
 
-PASSES = 12
-WINDOW = 16
-DIRECTIONS = 10
+PASSES_PER_TURN = 6
+BLOCK = 1024
+DIRECTIONS = 32
 ROWS_PER_TASK = 20_000
 BLOCK_VECTORS = 2048
 
@@ -51,30 +55,49 @@ def _sort_keys(seed: int):
             vectors = _units(rows)
             directions = np.random.default_rng(seed).normal(size=(vectors.shape[1], DIRECTIONS))
             shift = np.random.default_rng(seed + 1).random(DIRECTIONS)
-            steps = np.floor(vectors @ directions * 2 + shift).clip(-100, 100).astype(np.int8).view(np.uint8) ^ 0x80
+            steps = np.floor(vectors @ directions + shift).clip(-100, 100).astype(np.int8).view(np.uint8) ^ 0x80
             yield pd.Series([row.tobytes() for row in steps])
 
     return F.pandas_udf(keys, "binary")
 
 
-def _neighbour_pairs(least: float, window: int):
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _joined(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """At most one link per group that connects the same groups as all the links ``a`` to ``b``."""
+    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(names))
+    while True:
+        least = root.copy()
+        np.minimum.at(least, a, root[b])
+        np.minimum.at(least, b, root[a])
+        least = least[least]
+        if (least == root).all():
+            break
+        root = least
+    hung = np.flatnonzero(root != np.arange(len(names)))
+    return pd.DataFrame({"a": names[hung], "b": names[root[hung]]})
+
+
+def _neighbour_links(least: float, block: int):
+    """Links between the groups of sorted vectors, each compared with its own block and the next one."""
+
+    def compared(rows: pd.DataFrame, own: int) -> pd.DataFrame:
+        vectors, label, group = _units(rows["vector"]), rows["label"].to_numpy(), rows["group"].to_numpy()
+        like = (vectors[:own] @ vectors.T >= least) & (label[:own, None] == label) & (group[:own, None] != group)
+        a, b = np.nonzero(like)
+        return _joined(group[a], group[b])
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in batches:
-            fresh = 0 if kept is None else len(kept)
-            rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            vectors, label, node = _units(rows["vector"]), rows["label"].to_numpy(), rows["node"].to_numpy()
-            found = []
-            for gap in range(1, min(window, len(rows) - 1) + 1):
-                at = np.arange(max(gap, fresh), len(rows))
-                close = np.einsum("ij,ij->i", vectors[at], vectors[at - gap]) >= least
-                at = at[close & (label[at] == label[at - gap])]
-                found.append(pd.DataFrame({"a": node[at], "b": node[at - gap]}))
-            if found:
-                yield pd.concat(found)
-            kept = rows.iloc[-window:]
-
-    return pairs
+            kept = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            while len(kept) > 2 * block:
+                yield compared(kept.iloc[: 2 * block], block)
+                kept = kept.iloc[block:]
+        if kept is not None and len(kept):
+            yield compared(kept, len(kept))
+
+    return links
 
 
 def _count_links(least: float):
@@ -90,14 +113,45 @@ def _count_links(least: float):
     return count
 
 
+def _linked_groups(distinct: DataFrame, least: float, block: int) -> DataFrame:
+    """``(node, component)`` of all linked vectors among the distinct ones."""
+    find = _neighbour_links(least, block)
+    sizes = distinct.groupBy("label").agg((F.count(F.lit(1)) > block).alias("large"))
+    rows = distinct.join(sizes, "label").select("node", "label", "vector", "large")
+    small = rows.where("not large").repartition("label").sortWithinPartitions("label")
+    links = small.select("label", "vector", F.col("node").alias("group")).mapInPandas(find, "a long, b long")
+    groups = connected_components(links)
+
+    large = written(rows.where("large").drop("large"), "large-labels")
+    n_large = large.count()
+    if not n_large:
+        return groups
+    tasks = n_large // ROWS_PER_TASK + 1
+    found, grouped, nth = None, large.withColumn("group", F.col("node")), 0
+    while True:
+        turn = None
+        for _ in range(PASSES_PER_TURN):
+            placed = grouped.withColumn("place", _sort_keys(2 * nth)("vector"))
+            placed = placed.repartitionByRange(tasks, "label", "place", "node").sortWithinPartitions("label", "place", "node")
+            links = placed.select("label", "vector", "group").mapInPandas(find, "a long, b long")
+            turn = links if turn is None else turn.union(links)
+            nth += 1
+        turn = written(turn, "vector-links")
+        if turn.isEmpty():
+            break
+        found = turn if found is None else found.union(turn)
+        joined = written(connected_components(found), "vector-groups")
+        grouped = large.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    return groups if found is None else groups.union(joined)
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     key: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
     least_cosine: float = 0.98,
-    passes: int = PASSES,
-    window: int = WINDOW,
+    block: int = BLOCK,
 ) -> DataFrame:
     """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -114,14 +168,7 @@ def near_duplicate_vectors(
         F.first("vector").alias("vector"), F.first("label").alias("label"), F.count(F.lit(1)).alias("copies"), F.min("key").alias("first")
     )
     distinct = written(distinct, "vectors")
-    tasks = distinct.count() // ROWS_PER_TASK + 1
-    links = None
-    for nth in range(passes):
-        placed = distinct.select("node", "label", "vector", _sort_keys(2 * nth)("vector").alias("place"))
-        placed = placed.repartitionByRange(tasks, "label", "place", "node").sortWithinPartitions("label", "place", "node")
-        found = placed.select("node", "label", "vector").mapInPandas(_neighbour_pairs(least_cosine, window), "a long, b long")
-        links = found if links is None else links.union(found)
-    groups = written(connected_components(links), "vector-groups")
+    groups = written(_linked_groups(distinct, least_cosine, block), "vector-groups")
 
     members = distinct.select("node", "vector", "copies").join(groups, "node")
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))

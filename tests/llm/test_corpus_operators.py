@@ -197,6 +197,21 @@ def test_vectors_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (linked[i].sum(), group[i]) for i in range(len(rows))}
 
 
+def test_lone_pairs_are_found_in_a_large_crowded_label(spark):
+    rng = np.random.default_rng(9)
+    n, pairs = 8000, 400
+    topic = rng.normal(size=64)
+    vectors = topic / np.linalg.norm(topic) * 3 + rng.normal(size=(n, 64)) / 8
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    units[:pairs] = units[pairs : 2 * pairs] + rng.normal(size=(pairs, 64)) * 0.195 / 8
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert 200 < links.sum() < 1000
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(frame).collect()}
+    assert [got[i] for i in range(n)] == links.tolist()
+
+
 def test_models_learn_and_stand_odd_rows(spark, docs, empty):
     rng = random.Random(6)
     kinds = {"x": ["der", "und", "nicht", "ein"], "y": ["the", "and", "not", "one"], "z": ["le", "et", "pas", "une"]}
