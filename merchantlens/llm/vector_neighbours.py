@@ -1,8 +1,8 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Vectors of a label with at most ``BLOCK`` distinct ones are all compared with each other.  For larger labels, each
+Vectors of a label with at most ``WHOLE_BLOCKS`` blocks of distinct ones are all compared with each other.  For larger labels, each
 pass draws random directions and gives every vector the string of rounded values it has along them.  Sorted by
-these strings, similar vectors stand close together, and each is compared with ``BLOCK`` neighbours or more, so the
+these strings, similar vectors stand close together, and each is compared with a block of neighbours or more, so the
 strings need to tell apart only what a block cannot hold, however crowded the place.
 
 A pass tears some pairs apart, the more the larger or denser the label.  So passes with other directions follow in
@@ -17,6 +17,7 @@ the counts leave a block.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ from merchantlens.llm.steps import written
 
 PASSES_PER_TURN = 6
 BLOCK = 1024
+WHOLE_BLOCKS = 8
 DIRECTIONS = 32
 ROWS_PER_TASK = 20_000
 BLOCK_VECTORS = 2048
@@ -78,24 +80,30 @@ def _joined(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": names[hung], "b": names[root[hung]]})
 
 
-def _neighbour_links(least: float, block: int):
-    """Links between the groups of sorted vectors, each compared with its own block and the next one."""
+def _neighbour_links(least: float, block: int, back: int):
+    """Links between the groups of sorted vectors, each compared with its own block and ``back`` blocks before it."""
 
-    def compared(rows: pd.DataFrame, own: int) -> pd.DataFrame:
-        vectors, label, group = _units(rows["vector"]), rows["label"].to_numpy(), rows["group"].to_numpy()
-        like = (vectors[:own] @ vectors.T >= least) & (label[:own, None] == label) & (group[:own, None] != group)
-        a, b = np.nonzero(like)
-        return _joined(group[a], group[b])
-
-    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in batches:
             kept = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            while len(kept) > 2 * block:
-                yield compared(kept.iloc[: 2 * block], block)
+            while len(kept) >= block:
+                yield kept.iloc[:block]
                 kept = kept.iloc[block:]
         if kept is not None and len(kept):
-            yield compared(kept, len(kept))
+            yield kept
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = deque(maxlen=back)
+        for rows in blocks(batches):
+            own = _units(rows["vector"]), rows["label"].to_numpy(), rows["group"].to_numpy()
+            before_with_label = [other for other in before if other[1][-1] == own[1][0]]
+            for vectors, label, group in [own, *before_with_label]:
+                width = min(own[0].shape[1], vectors.shape[1])
+                like = own[0][:, :width] @ vectors[:, :width].T >= least
+                a, b = np.nonzero(like & (own[1][:, None] == label) & (own[2][:, None] != group))
+                yield _joined(own[2][a], group[b])
+            before.append(own)
 
     return links
 
@@ -115,11 +123,11 @@ def _count_links(least: float):
 
 def _linked_groups(distinct: DataFrame, least: float, block: int) -> DataFrame:
     """``(node, component)`` of all linked vectors among the distinct ones."""
-    find = _neighbour_links(least, block)
-    sizes = distinct.groupBy("label").agg((F.count(F.lit(1)) > block).alias("large"))
+    whole, find = _neighbour_links(least, block, WHOLE_BLOCKS), _neighbour_links(least, block, 1)
+    sizes = distinct.groupBy("label").agg((F.count(F.lit(1)) > WHOLE_BLOCKS * block).alias("large"))
     rows = distinct.join(sizes, "label").select("node", "label", "vector", "large")
     small = rows.where("not large").repartition("label").sortWithinPartitions("label")
-    links = small.select("label", "vector", F.col("node").alias("group")).mapInPandas(find, "a long, b long")
+    links = small.select("label", "vector", F.col("node").alias("group")).mapInPandas(whole, "a long, b long")
     groups = connected_components(links)
 
     large = written(rows.where("large").drop("large"), "large-labels")

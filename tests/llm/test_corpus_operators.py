@@ -199,7 +199,7 @@ def test_vectors_match_brute_force(spark):
 
 def test_lone_pairs_are_found_in_a_large_crowded_label(spark):
     rng = np.random.default_rng(9)
-    n, pairs = 8000, 400
+    n, pairs = 9000, 400
     topic = rng.normal(size=64)
     vectors = topic / np.linalg.norm(topic) * 3 + rng.normal(size=(n, 64)) / 8
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
