@@ -16,15 +16,19 @@ from merchantlens.llm.kd_sharding import kd_tree_shards
 from merchantlens.llm.language_id import fit_languages, with_language
 from merchantlens.llm.piece_tokens import with_pieces
 from merchantlens.llm.quality_model import fit_quality, with_quality
+from merchantlens.llm.ranked_search import best_documents
 from merchantlens.llm.repeated_passages import cut_repeated_passages
 from merchantlens.llm.simhash import near_duplicate_groups
 from merchantlens.llm.source_mix import mix_sources
 from merchantlens.llm.steps import written
+from merchantlens.llm.token_alignment import with_alignment
 from merchantlens.llm.toxicity import fit_toxicity, with_toxicity
+from merchantlens.llm.vector_graph import graph_index, nearest_vectors
 from merchantlens.llm.version_sketch import fingerprint, likeness, paragraph_digests, with_next_text
 from merchantlens.llm.vector_neighbours import near_duplicate_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -163,3 +167,27 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near duplicates under the same label and its group."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_vectors(graph_index(vectors, copies=6), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model meet in every document.
+
+    ``tokenizers`` is the folder of both files and defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = with_alignment(docs, os.path.join(tokenizers, BYTE_TOKENIZER), os.path.join(tokenizers, PIECE_MODEL))
+    counts = [F.col(f"alignment.{name}") for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
+    groups = F.when(F.col("alignment.n_a") > 0, F.sha2("alignment.groups", 256)).otherwise("")
+    return aligned.select("doc_id", *counts, groups.alias("groups_sha256"))
