@@ -15,6 +15,7 @@ How often two tokens are linked in the whole corpus takes two passes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,14 +31,17 @@ from merchantlens.llm.byte_blocks import blocks, mix, utf8_bytes
 from merchantlens.llm.piece_tokens import MARK, PieceEncoder
 from merchantlens.llm.steps import written
 
-BLOCK_BYTES = 4 << 20
-REMEMBERED_WORDS = 200_000
-REMEMBERED_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20
+WORDS_AT_ONCE = 4096
+REMEMBERED_WORDS = 250_000
+REMEMBERED_BYTES = 16 << 20
 # Distinct pairs whose counts one pass looks up; 17 bytes each in every task.
 PAIRS_PER_PASS = 4_000_000
 SLICE = 1 << 14
 FAN_IN = 32
 BLANK = 0x20
+# The characters that ``word_starts`` takes for no white space.
+SOLID_END = re.compile("[!-~\u00c0-\u0fff\u4000-\ud7ff\ue000-\U0010ffff]\\Z")
 
 OUTCOME = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -65,7 +69,8 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 class Aligner:
     """Aligned words of two tokenizers, remembered up to a bound, and documents made of them."""
 
-    def __init__(self, byte_file: str, piece_file: str):
+    def __init__(self, byte_file: str, piece_file: str, with_groups: bool = False):
+        self.with_groups = with_groups
         self.first = Tokenizer.from_file(byte_file)
         self.first.encode_special_tokens = True
         letters = byte_level_letters()
@@ -84,7 +89,6 @@ class Aligner:
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.bytes = 0
-        self.sound = np.zeros(0, bool)
         self.sizes = np.zeros((0, 4), np.int64)
         self.groups: list[str] = []
         self.pairs = np.zeros(0, np.int64)
@@ -93,41 +97,54 @@ class Aligner:
     def full(self) -> bool:
         return len(self.places) > REMEMBERED_WORDS or self.bytes > REMEMBERED_BYTES
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for words in a row, and how many each word has; none where a tokenizer changes the word."""
+        raw = "".join(words).encode()
+        a = np.array(self.first.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        b = np.array(self.second.segment(words)[0] if len(words) == 1 else self.second.model.encode("".join(words)[1:]), np.int64)
+        same = raw == b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b))
+        if not same and len(words) > 1:
+            return tuple(map(np.concatenate, zip(*(self._encode([word]) for word in words))))
+        if not same:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        ends = np.cumsum([len(word.encode()) for word in words])
+        counts = (np.searchsorted(np.cumsum(size[ids]), ends) + 1 for size, ids in ((self.first_size, a), (self.second_size, b)))
+        return a, b, *(np.diff(count, prepend=0) for count in counts)
+
     def _learn(self, words: list[str]) -> None:
-        """Align new words and append them to what is remembered."""
-        first = [e.ids for e in self.first.encode_batch_fast(words, add_special_tokens=False)]
-        second = self.second.segment(words)
-        sound = np.array(
-            [
-                b"".join(map(self.first_bytes.__getitem__, a)) == raw == b"".join(map(self.second_bytes.__getitem__, b))
-                for a, b, raw in zip(first, second, map(str.encode, words))
-            ]
-        )
-        first, second = ([ids if ok else [] for ids, ok in zip(lists, sound)] for lists in (first, second))
-        sizes = np.array([[len(a), len(b)] for a, b in zip(first, second)], np.int64)
-        a, b = (np.fromiter((i for ids in lists for i in ids), np.int64) for lists in (first, second))
+        """Align new words and append them to what is remembered.
+
+        Words are encoded many at a time, since both tokenizers begin anew with each of them.  Words that end in
+        white space, which the next one could change, and those with the mark that stands for a blank are encoded alone.
+        """
+        alone = [not SOLID_END.search(word) or MARK in word for word in words]
+        words = [w for w, odd in zip(words, alone) if not odd] + [w for w, odd in zip(words, alone) if odd]
+        usual = len(words) - sum(alone)
+        runs = [words[at : min(at + WORDS_AT_ONCE, usual)] for at in range(0, usual, WORDS_AT_ONCE)]
+        encoded = [self._encode(run) for run in [*runs, *([word] for word in words[usual:])]]
+        a, b, n_a, n_b = (np.concatenate(part) for part in zip(*encoded))
         a_ends, b_ends = np.cumsum(self.first_size[a]), np.cumsum(self.second_size[b])
         # Every stretch between two neighbouring token ends, of either tokenizer, is one link.
-        ends = np.union1d(a_ends, b_ends)
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        twice = ends[1:] == ends[:-1]
+        shared = ends[1:][twice]
+        ends = ends[np.append(~twice, True)[: len(ends)]]
         at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        shared = np.intersect1d(a_ends, b_ends)
-        a_word = np.repeat(np.arange(len(words)), sizes[:, 0])
-        n_links = np.bincount(a_word[at_a], minlength=len(words))
+        a_word = np.repeat(np.arange(len(words)), n_a)
         group_a, group_b = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
-        group_word = a_word[group_a - 1]
-        n_groups = np.bincount(group_word, minlength=len(words))
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        texts, from_a, from_b = [], 0, 0
-        for until_a, until_b in zip(group_a.tolist(), group_b.tolist()):
-            texts.append(f"{','.join(a_text[from_a:until_a])}|{','.join(b_text[from_b:until_b])}")
-            from_a, from_b = until_a, until_b
-        cuts = np.concatenate([[0], np.cumsum(n_groups)]).tolist()
+        n_links, n_groups = (np.bincount(a_word[at], minlength=len(words)) for at in (at_a, group_a - 1))
+        if self.with_groups:
+            a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
+            texts, from_a, from_b = [], 0, 0
+            for until_a, until_b in zip(group_a.tolist(), group_b.tolist()):
+                texts.append(f"{','.join(a_text[from_a:until_a])}|{','.join(b_text[from_b:until_b])}")
+                from_a, from_b = until_a, until_b
+            cuts = np.concatenate([[0], np.cumsum(n_groups)]).tolist()
+            self.groups += [";".join(texts[x:y]) for x, y in zip(cuts, cuts[1:])]
 
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.bytes += sum(map(len, words))
-        self.sound = np.concatenate([self.sound, sound])
-        self.sizes = np.concatenate([self.sizes, np.column_stack([sizes, n_groups, n_links])])
-        self.groups += [";".join(texts[x:y]) for x, y in zip(cuts, cuts[1:])]
+        self.sizes = np.concatenate([self.sizes, np.column_stack([n_a, n_b, n_groups, n_links])])
         self.pairs = np.concatenate([self.pairs, b[at_b] << 32 | a[at_a]])
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +170,7 @@ class Aligner:
         places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[table.indices.to_numpy()]
         bounds = np.searchsorted(starts, offsets)
         row = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        broken = np.bincount(row, ~self.sound[places], minlength=len(texts)) > 0
+        broken = np.bincount(row, self.sizes[places, 0] == 0, minlength=len(texts)) > 0
         kept = ~broken[row]
         return places[kept], np.concatenate([[0], np.cumsum(np.where(broken, 0, np.diff(bounds)))])
 
@@ -314,7 +331,7 @@ def _outcomes(byte_file: str, piece_file: str, shared, with_groups: bool):
 
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = shared.value
-        aligner, looked_up = Aligner(byte_file, piece_file), np.zeros((0, 2), np.int64)
+        aligner, looked_up = Aligner(byte_file, piece_file, with_groups), np.zeros((0, 2), np.int64)
         for texts in batches:
             sums, groups = [np.zeros((0, 6), np.int64)], []
             for first, end in blocks(utf8_bytes(texts)[1], BLOCK_BYTES):
