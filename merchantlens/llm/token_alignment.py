@@ -100,24 +100,25 @@ class Aligner:
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of both tokenizers for words in a row, and how many each word has; none where a tokenizer changes the word."""
         raw = "".join(words).encode()
-        a = np.array(self.first.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.int64)
-        b = np.array(self.second.segment(words)[0] if len(words) == 1 else self.second.model.encode("".join(words)[1:]), np.int64)
+        a = self.first.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
+        b = self.second.segment(words)[0] if len(words) == 1 else self.second.model.encode("".join(words)[1:])
         same = raw == b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b))
         if not same and len(words) > 1:
             return tuple(map(np.concatenate, zip(*(self._encode([word]) for word in words))))
         if not same:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
         ends = np.cumsum([len(word.encode()) for word in words])
         counts = (np.searchsorted(np.cumsum(size[ids]), ends) + 1 for size, ids in ((self.first_size, a), (self.second_size, b)))
         return a, b, *(np.diff(count, prepend=0) for count in counts)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], open_ended: set[str]) -> None:
         """Align new words and append them to what is remembered.
 
-        Words are encoded many at a time, since both tokenizers begin anew with each of them.  Words that end in
-        white space, which the next one could change, and those with the mark that stands for a blank are encoded alone.
+        Words are encoded many at a time, since both tokenizers begin anew with each of them.  Those of ``open_ended``, which end in
+        white space that the next word could change, and those with the mark that stands for a blank are encoded alone.
         """
-        alone = [not SOLID_END.search(word) or MARK in word for word in words]
+        alone = [MARK in word or word in open_ended for word in words]
         words = [w for w, odd in zip(words, alone) if not odd] + [w for w, odd in zip(words, alone) if odd]
         usual = len(words) - sum(alone)
         runs = [words[at : min(at + WORDS_AT_ONCE, usual)] for at in range(0, usual, WORDS_AT_ONCE)]
@@ -164,11 +165,12 @@ class Aligner:
         ends = np.append(starts, len(flat)).astype(np.int64)
         table = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(flat)).dictionary_encode()
         distinct = table.dictionary.to_pylist()
+        bounds = np.searchsorted(starts, offsets)
         new = [w for w in distinct if w not in self.places]
         if new:
-            self._learn(new)
+            last = np.unique(table.indices.to_numpy()[bounds[1:][np.diff(bounds) > 0] - 1]).tolist()
+            self._learn(new, {distinct[i] for i in last if not SOLID_END.search(distinct[i])})
         places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[table.indices.to_numpy()]
-        bounds = np.searchsorted(starts, offsets)
         row = np.repeat(np.arange(len(texts)), np.diff(bounds))
         broken = np.bincount(row, self.sizes[places, 0] == 0, minlength=len(texts)) > 0
         kept = ~broken[row]
