@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 STEPS = 1_000_000
 
 
-def balanced_sample(rows: DataFrame, label: str, most_per_label: int, most_labels: int = 1000) -> DataFrame:
+def balanced_sample(rows: DataFrame, label: str, most_per_label: int, most_labels: int = 1000, draw_by: str = "text") -> DataFrame:
     """About ``most_per_label`` rows of each label, with ``weight``: how many rows each of them stands for.
 
-    Rows are drawn by a hash of the text, so copies of one text stay or go together and a rerun draws the
+    Rows are drawn by a hash of ``draw_by``, so copies of one text stay or go together and a rerun draws the
     same.  Null labels are left out.  Only the ``most_labels`` most frequent labels are kept.
     """
     named = rows.where(F.col(label).isNotNull())
@@ -19,5 +19,5 @@ def balanced_sample(rows: DataFrame, label: str, most_per_label: int, most_label
     if not counts:
         return named.withColumn("weight", F.lit(1.0)).limit(0)
     share = F.create_map(*[F.lit(v) for r in counts for v in (r[0], min(1.0, most_per_label / r["count"]))])[F.col(label)]
-    draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(STEPS)) / F.lit(float(STEPS))
+    draw = F.pmod(F.xxhash64(draw_by, F.lit("draw")), F.lit(STEPS)) / F.lit(float(STEPS))
     return named.where(draw < share).withColumn("weight", 1.0 / share)

@@ -138,13 +138,16 @@ def _present_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([part.column("label"), part.column("weight"), lists], ["label", "weight", "features"])
 
 
-def fit_quality(labelled: DataFrame, text: str, label: str, texts_per_class: int = TEXTS_PER_CLASS) -> QualityModel:
+def fit_quality(
+    labelled: DataFrame, text: str, label: str, texts_per_class: int = TEXTS_PER_CLASS, weight: str | None = None
+) -> QualityModel:
     """Fit on about ``texts_per_class`` texts labelled 1 (good) and as many labelled 0.
 
+    If the rows are such a sample already, ``weight`` names the column that says how many rows each of them stands for.
     With one class only, or none, every text scores that class's share (one half without labels).
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = balanced_sample(rows.where("label in (0, 1)"), "label", texts_per_class)
+    rows = labelled.withColumns({"text": F.coalesce(F.col(text), F.lit("")), "label": F.col(label).cast("int")}).where("label in (0, 1)")
+    sample = rows.withColumn("weight", F.col(weight)) if weight else balanced_sample(rows, "label", texts_per_class)
     found = sample.select("text", "label", "weight").mapInArrow(
         _present_features, "label int, weight double, features array<int>"
     ).toArrow()

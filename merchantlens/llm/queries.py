@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchantlens.llm.kd_sharding import kd_tree_shards
+from merchantlens.llm.labelled_rows import balanced_sample
 from merchantlens.llm.language_id import fit_languages, with_language
 from merchantlens.llm.piece_tokens import with_pieces
 from merchantlens.llm.quality_model import fit_quality, with_quality
@@ -40,10 +41,14 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts outside fold 0 of 5 with their label."""
-    known = labels.where(fold(5) != 0).select("doc_id", label)
-    return docs.select("doc_id", "text").where(fold(5) != 0).join(known, "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 2500) -> DataFrame:
+    """About ``per_class`` texts of each class outside fold 0 of 5, with their label and weight.
+
+    The sample is drawn from the labels' ids.  These few are sent to the texts, which are not shuffled.
+    """
+    known = labels.where((fold(5) != 0) & F.col(label).isin(0, 1)).select("doc_id", label)
+    sample = balanced_sample(known, label, per_class, draw_by="doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +109,7 @@ def language_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from ``labels.quality`` outside the held-out fifth."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_quality(labelled_documents(docs, table(spark, folder, "labels"), "quality"), "text", "quality")
+    model = fit_quality(labelled_documents(docs, table(spark, folder, "labels"), "quality"), "text", "quality", weight="weight")
     score = F.col("quality_score")
     return with_quality(docs, model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
@@ -114,7 +119,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from ``labels.toxic`` outside the held-out fifth."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_toxicity(labelled_documents(docs, table(spark, folder, "labels"), "toxic"), "text", "toxic")
+    model = fit_toxicity(labelled_documents(docs, table(spark, folder, "labels"), "toxic"), "text", "toxic", weight="weight")
     score = F.col("toxicity")
     return with_toxicity(docs, model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")

@@ -112,14 +112,20 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, prior: float) -> np.
 
 
 def fit_toxicity(
-    labelled: DataFrame, text: str, label: str, lexicon: tuple[str, ...] = LEXICON, texts_per_class: int = TEXTS_PER_CLASS
+    labelled: DataFrame,
+    text: str,
+    label: str,
+    lexicon: tuple[str, ...] = LEXICON,
+    texts_per_class: int = TEXTS_PER_CLASS,
+    weight: str | None = None,
 ) -> ToxicityModel:
     """Fit on about ``texts_per_class`` texts labelled 1 (toxic) and as many labelled 0.
 
+    If the rows are such a sample already, ``weight`` names the column that says how many rows each of them stands for.
     Without labels of both kinds, the lexicon alone decides.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = balanced_sample(rows.where("label in (0, 1)"), "label", texts_per_class)
+    rows = labelled.withColumns({"text": F.coalesce(F.col(text), F.lit("")), "label": F.col(label).cast("int")}).where("label in (0, 1)")
+    sample = rows.withColumn("weight", F.col(weight)) if weight else balanced_sample(rows, "label", texts_per_class)
     found = sample.select("text", "label", "weight").mapInArrow(
         _collected_features, "label int, weight double, slots array<int>"
     ).toArrow()
