@@ -20,13 +20,13 @@ from merchantlens.llm.steps import written
 from merchantlens.llm.toxicity import fit_toxicity, with_toxicity
 
 TOXIC_FROM = 0.5
-PASSAGE_BYTES = 400
+PASSAGE_BYTES = 250
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects; null and empty texts stay."""
     labels = table(spark, folder, "labels")
-    model = fit_toxicity(labelled_documents(docs, labels, "toxic"), "text", "toxic")
+    model = fit_toxicity(labelled_documents(docs, labels, "toxic"), "text", "toxic", weight="weight")
     return with_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 
@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; every document stays, with what is left of it."""
+    """Cut passages of 250 bytes or more, about 50 short words, that occur more than once; every document stays, with what is left of it."""
     cut = cut_repeated_passages(docs, min_bytes=PASSAGE_BYTES, whole_characters=True)
     text = F.when(F.col("passages.n_removed") > 0, F.decode("passages.kept", "UTF-8")).otherwise(F.col("text"))
     cut = cut.withColumn("text", text)
