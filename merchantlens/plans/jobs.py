@@ -7,6 +7,8 @@ or notebook calls; the operators underneath take DataFrames.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from merchantlens.operators.dedup import dedup_business_key, dedup_merchants, du
 from merchantlens.operators.enrich import attach_merchant_name, fill_category
 from merchantlens.operators.quality import classify_transactions
 from merchantlens.operators.ranking import preview
-from merchantlens.plans import audits, profiles, row_views
+from merchantlens.plans import audits, cards, customers, forecast, profiles, row_views, statements
 from merchantlens.plans import insights
 from merchantlens.plans.batch import run_batch
+from merchantlens.plans.incremental import SalesStore
+from merchantlens.plans.intake import take_in_delivery
 from merchantlens.plans.sales import clean_sales_from
 from merchantlens.sources import csv_lines
 from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_parquet, write_quarantine
@@ -341,3 +345,51 @@ def run_merchant_segments(spark: SparkSession, folder: str) -> DataFrame:
     from merchantlens.plans.segments import merchant_segments
 
     return merchant_segments(clean_sales_from(spark, folder), raw_merchants(spark, folder))
+
+
+# --- cards, customers and statements --------------------------------------------------------------
+
+
+def run_card_travel_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_travel_alerts(written(_classified(spark, folder), "classified"))
+
+
+def run_merchants_sharing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.merchants_sharing_customers(clean_sales_from(spark, folder))
+
+
+def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(clean_sales_from(spark, folder))
+
+
+def run_merchant_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The statements, written by month and read back."""
+    table = statements.merchant_monthly_statements(clean_sales_from(spark, folder))
+    path = new_run_folder(spark, "statements")
+    statements.write_statements(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(table.columns)
+
+
+def run_city_category_association(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.city_category_association(written(clean_sales_from(spark, folder).select("city_id", "category"), "sold-categories"))
+
+
+def run_incremental_merge_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales after merging all ingestion days, a year at a time."""
+    store = SalesStore(spark, new_run_folder(spark, "sales_store"))
+    store.merge_pending(raw_transactions(spark, folder))
+    return store.clean_sales(raw_merchants(spark, folder))
+
+
+def run_merchant_delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
+    return take_in_delivery(_staged_lines(spark, folder), new_run_folder(spark, "delivery"))
+
+
+def run_category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per category from July to December 2018, forecast from what was known before; the fitted model is saved."""
+    sales = clean_sales_from(spark, folder).select("category", "purchase_date", "ingested_at")
+    sales = written(sales, "category-sales")
+    start = datetime.date(2018, 7, 1)
+    path = new_run_folder(spark, "category_model")
+    forecast.fit_category_model(sales, start).write.parquet(path)
+    return forecast.category_sales_forecast(sales, spark.read.parquet(path), start, months=6)

@@ -140,7 +140,7 @@ def parse_strings(lines: DataFrame, schema: T.StructType = MERCHANTS_SCHEMA) ->
     return good.select(*bind_fields(good, schema))
 
 
-def _typed(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed_field(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """The value of a string field as ``dtype`` and whether the field is a bad value."""
     if isinstance(dtype, T.IntegerType):
         ok = col.rlike(INTEGER_PATTERN)
@@ -156,7 +156,7 @@ def _typed(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
 def parse_typed(lines: DataFrame, schema: T.StructType = MERCHANTS_SCHEMA) -> DataFrame:
     """Valid data lines typed by ``schema``; a field that does not fit its type is NULL, the row stays."""
     strings = parse_strings(lines, schema)
-    return strings.select(*[_typed(F.col(f.name), f.dataType)[0].alias(f.name) for f in schema.fields])
+    return strings.select(*[typed_field(F.col(f.name), f.dataType)[0].alias(f.name) for f in schema.fields])
 
 
 def rejects(lines: DataFrame, schema: T.StructType = MERCHANTS_SCHEMA) -> DataFrame:
@@ -165,7 +165,7 @@ def rejects(lines: DataFrame, schema: T.StructType = MERCHANTS_SCHEMA) -> DataFr
     hdr = headers(tokens)
     data = data_lines(tokens, hdr)
     bound = data.select("file_name", "line_no", "valid", "count_ok", *bind_fields(data, schema))
-    bad_flags = [F.when(_typed(F.col(f.name), f.dataType)[1], F.lit(f.name)) for f in schema.fields]
+    bad_flags = [F.when(typed_field(F.col(f.name), f.dataType)[1], F.lit(f.name)) for f in schema.fields]
     bad_cols = F.array_sort(F.filter(F.array(*bad_flags), lambda x: x.isNotNull()))
     reason = (
         F.when(~F.col("valid"), F.lit("bad_quoting"))

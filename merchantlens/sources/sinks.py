@@ -20,6 +20,8 @@ from merchantlens.sources.tables import scan_csv_typed
 log = logging.getLogger(__name__)
 
 FORMATS = ("csv", "parquet")
+# Rows of one CSV file, which a single task reads back.
+ROWS_PER_CSV_FILE = 1_000_000
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -53,8 +55,10 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     ``single_file`` funnels the rows through one task into one file, keeping an
     ordered table's order; use it for bounded results only.
     """
-    out = df.coalesce(1) if single_file else df
-    csv_writer(out).csv(path)
+    if single_file:
+        csv_writer(df.coalesce(1)).csv(path)
+    else:
+        csv_writer(df).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

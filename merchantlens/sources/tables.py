@@ -55,13 +55,16 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_reader(spark: SparkSession, escape: str = '"'):
-    """A headered CSV reader: RFC 4180 quotes, UTF-8, every field a string, edge spaces kept."""
+    """A headered CSV reader: RFC 4180 quotes, UTF-8, every field a string, edge spaces and line breaks kept.
+
+    A quoted field may hold line breaks, so a file is read by one task; deliver large tables as many files.
+    """
     return (
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", escape)
-        .option("multiLine", "false")
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from merchantlens.plans import audits, insights, jobs, profiles, row_views, sales
+from merchantlens.plans import audits, cards, customers, insights, jobs, profiles, row_views, sales, statements
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = {
@@ -54,6 +54,12 @@ CASES = {
     "merchant_scorecard": profiles.MERCHANT_SCORECARD_SQL,
     "approx_heavy_hitter_merchants": profiles.APPROX_HEAVY_HITTER_MERCHANTS_SQL,
     "statistical_amount_outliers": profiles.STATISTICAL_AMOUNT_OUTLIERS_SQL,
+    "card_travel_alerts": cards.CARD_TRAVEL_ALERTS_SQL,
+    "merchants_sharing_customers": customers.MERCHANTS_SHARING_CUSTOMERS_SQL,
+    "customer_cohort_retention": customers.CUSTOMER_COHORT_RETENTION_SQL,
+    "merchant_monthly_statements": statements.MERCHANT_MONTHLY_STATEMENTS_SQL,
+    "city_category_association": statements.CITY_CATEGORY_ASSOCIATION_SQL,
+    "incremental_merge_clean_sales": sales.CLEAN_SALES_BUILD_SQL,
     "result_preview": insights.TOP_MERCHANTS_BY_CITY_MONTH_SQL + "\nLIMIT 30",
     "sink_csv_overwrite": insights.TOP_MERCHANTS_BY_CITY_MONTH_SQL,
     "sink_parquet_overwrite": insights.AVG_SALE_BY_MERCHANT_STATE_SQL,
