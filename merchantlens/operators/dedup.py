@@ -39,18 +39,15 @@ def transaction_preference(columns, key=BUSINESS_KEY, approved: str = "Y") -> li
     return [approved_first(approved=approved).alias("__not_approved")] + nulls_last_fields(rest)
 
 
-def kept_row_ids(rows: DataFrame, *, key=BUSINESS_KEY, columns=None, approved: str = "Y") -> DataFrame:
-    """``(_row_id, _kept)`` for the preferred row of every business key of ``rows``.
+def repeated_keys(rows: DataFrame, *, key=BUSINESS_KEY, columns=None, approved: str = "Y") -> DataFrame:
+    """The business keys that occur more than once in ``rows``, each with ``_kept_id``, the ``_row_id`` of its preferred row.
 
     ``rows`` carries a unique ``_row_id``; among exact copies the smallest id wins.
     """
     columns = [c for c in (columns or rows.columns) if not c.startswith("_")]
     pref = F.struct(*transaction_preference(columns, key, approved), F.col("_row_id"))
-    return (
-        rows.groupBy(*key)
-        .agg(F.min(pref).getField("_row_id").alias("_row_id"))
-        .select("_row_id", F.lit(True).alias("_kept"))
-    )
+    found = rows.groupBy(*key).agg(F.min(pref).getField("_row_id").alias("_kept_id"), F.count(F.lit(1)).alias("_times"))
+    return found.where(F.col("_times") > 1).drop("_times")
 
 
 def dedup_business_key(df: DataFrame, *, key=BUSINESS_KEY, approved: str = "Y") -> DataFrame:

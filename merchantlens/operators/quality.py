@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchantlens.schemas import BUSINESS_KEY, REQUIRED_TRANSACTION_COLUMNS
-from merchantlens.operators.dedup import kept_row_ids
+from merchantlens.operators.dedup import repeated_keys, transaction_preference
 
 # Valid purchase window [lo, hi) and valid amount range (lo, hi].
 MIN_PURCHASE_TIME = "2000-01-01 00:00:00"
@@ -96,26 +96,62 @@ def classify_transactions(
 ) -> DataFrame:
     """Every raw row with its columns plus ``status``, the first rule it fails.
 
-    Survivorship among repeats is decided by an aggregate, not a window: the
-    preferred row of each business key is ``min(struct(preference, row_id))``,
-    which Spark combines map-side, so a key with millions of copies never lands
-    whole in one task.  Rows are then matched to the kept ids by an equi-join on
-    the unique row id, which partitions evenly whatever the key distribution.
+    One aggregate, combined map-side, finds the keys that occur more than once and the row to keep of each: the smallest
+    by preference, among exact copies the one that is read first.  Only these few keys are joined back, NULLs equal.
+    Rows are told apart by their place in the input, so ``raw`` must be read the same way twice, as a table of files is.
     """
     ts_type = raw.schema["purchase_date"].dataType if "purchase_date" in raw.columns else T.TimestampNTZType()
     rows = raw.withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_malformed", missing_required(required))
-    kept = kept_row_ids(rows.where(~F.col("_malformed")), key=key, columns=raw.columns, approved=approved)
-    marked = rows.join(kept, on="_row_id", how="left")
-    status = (
-        F.when(F.col("_malformed"), F.lit("malformed"))
-        .when(F.col("_kept").isNull(), F.lit("duplicate"))
-        .when(~timestamp_in_range("purchase_date", min_time, max_time, ts_type), F.lit("invalid_timestamp"))
-        .when(~amount_in_range("purchase_amount", min_amount, max_amount), F.lit("outlier_amount"))
-        .when(F.col("authorized_flag").isNull(), F.lit("unknown_authorization"))
-        .when(F.col("authorized_flag") != F.lit(approved), F.lit("denied"))
+    repeated = repeated_keys(rows.where(~F.col("_malformed")), key=key, columns=raw.columns, approved=approved)
+    repeated = repeated.select("_kept_id", *[F.col(c).alias(f"_kept_{c}") for c in key])
+    same = ~F.col("_malformed")
+    for column in key:
+        same = same & F.col(column).eqNullSafe(F.col(f"_kept_{column}"))
+    marked = rows.join(repeated, same, "left")
+    status = status_of(
+        F.col("_malformed"),
+        F.coalesce(F.col("_row_id") != F.col("_kept_id"), F.lit(False)),
+        timestamp_in_range("purchase_date", min_time, max_time, ts_type),
+        amount_in_range("purchase_amount", min_amount, max_amount),
+        F.col("authorized_flag"),
+        approved,
+    )
+    return marked.select(*raw.columns, status.alias("status"))
+
+
+def status_of(malformed: Column, repeated: Column, in_time: Column, in_range: Column, flag: Column, approved: str) -> Column:
+    """The first rule that a row fails, or ``clean``."""
+    return (
+        F.when(malformed, F.lit("malformed"))
+        .when(repeated, F.lit("duplicate"))
+        .when(~in_time, F.lit("invalid_timestamp"))
+        .when(~in_range, F.lit("outlier_amount"))
+        .when(flag.isNull(), F.lit("unknown_authorization"))
+        .when(flag != F.lit(approved), F.lit("denied"))
         .otherwise(F.lit("clean"))
     )
-    return marked.select(*[F.col(c) for c in raw.columns], status.alias("status"))
+
+
+def status_counts(raw: DataFrame, *, approved: str = APPROVED_FLAG) -> DataFrame:
+    """``(status, rows)`` under the default rules, as ``classify_transactions`` gives them, from one aggregate and no join.
+
+    Of each business key one row is kept and the others are duplicates.  Time and amount are part of the
+    key, and the kept row is approved if any is, else its flag is the first by preference.
+    """
+    time_type = raw.schema["purchase_date"].dataType
+    malformed = missing_required()
+    columns = [F.when(~malformed, F.col(c)).alias(c) for c in BUSINESS_KEY]
+    best = F.min(F.struct(*transaction_preference(raw.columns, BUSINESS_KEY, approved))).getField("authorized_flag")
+    keys = raw.groupBy(malformed.alias("_malformed"), *columns).agg(F.count(F.lit(1)).alias("rows"), best.alias("flag"))
+    kept = status_of(
+        F.col("_malformed"), F.lit(False), timestamp_in_range(dtype=time_type), amount_in_range(), F.col("flag"), approved
+    )
+    own = F.when(F.col("_malformed"), F.col("rows")).otherwise(F.lit(1))
+    parts = F.array(
+        F.struct(kept.alias("status"), own.alias("rows")),
+        F.struct(F.lit("duplicate").alias("status"), (F.col("rows") - own).alias("rows")),
+    )
+    return keys.select(F.inline(parts)).groupBy("status").agg(F.sum("rows").alias("rows"))
 
 
 def passing_rows(

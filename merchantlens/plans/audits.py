@@ -23,12 +23,16 @@ SUMMARY_STAGES = REJECTED_STATUSES + ["total_removed", "clean", "input"]
 def quality_summary(classified: DataFrame) -> DataFrame:
     """Rows per quality stage and their percentage of the input; every stage present.
 
+    ``classified`` has a ``status`` per row, or per ``rows`` rows where it has that column.
+
     One aggregate of conditional counts, then an unpivot; the percentage is
     NULL for empty input rather than a division error.
     """
+    rows = F.col("rows") if "rows" in classified.columns else F.lit(1)
+    zero = F.lit(0)
     counts = classified.agg(
-        *[F.count_if(F.col("status") == F.lit(s)).alias(s) for s in STATUSES],
-        F.count(F.lit(1)).alias("input"),
+        *[F.coalesce(F.sum(F.when(F.col("status") == F.lit(s), rows)), zero).alias(s) for s in STATUSES],
+        F.coalesce(F.sum(rows), zero).alias("input"),
     )
     removed = sum((F.col(s) for s in REJECTED_STATUSES), F.lit(0))
     values = {s: F.col(s).cast("bigint") for s in REJECTED_STATUSES}

@@ -16,7 +16,7 @@ from merchantlens.schemas import RAW_TRANSACTIONS, REQUIRED_TRANSACTION_COLUMNS,
 from merchantlens.functions.display import format_for_display
 from merchantlens.operators.dedup import dedup_business_key, dedup_merchants, duplicate_key_audit
 from merchantlens.operators.enrich import attach_merchant_name, fill_category
-from merchantlens.operators.quality import classify_transactions
+from merchantlens.operators.quality import classify_transactions, status_counts
 from merchantlens.operators.ranking import preview
 from merchantlens.plans import audits, cards, customers, forecast, profiles, row_views, statements
 from merchantlens.plans import insights
@@ -183,7 +183,7 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.quality_summary(_classified(spark, folder))
+    return audits.quality_summary(status_counts(raw_transactions(spark, folder)))
 
 
 def run_quality_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:

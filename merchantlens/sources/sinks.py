@@ -107,12 +107,17 @@ class Outcome:
 MANIFEST_SCHEMA = "table string, row_count bigint, status string"
 
 
+def clear_table(spark: SparkSession, path: str, fmt: str) -> None:
+    """Replace what a result folder holds with an empty table, so that no reader takes an earlier run's rows for current ones."""
+    write_table(spark.createDataFrame([], "failed string"), path, fmt)
+
+
 def publish_results(spark: SparkSession, tables, folder: str, fmt: str = "csv", *, single_file=()) -> DataFrame:
     """Write each ``(name, DataFrame)`` to ``<folder>/<name>`` and return the manifest.
 
     The format is checked before anything is written.  A table whose plan or
     write fails is reported as ``failed`` with a NULL row count, and the
-    remaining tables are still written.  Row counts are read back from what was
+    remaining tables are still written; its folder keeps no rows of an earlier run.  Row counts are read back from what was
     written.  ``single_file`` names the tables to write as one ordered file.
     """
     check_format(fmt)
@@ -127,4 +132,5 @@ def publish_results(spark: SparkSession, tables, folder: str, fmt: str = "csv",
         except Exception as err:
             log.error("result table %s was not written: %s", name, err)
             outcomes.append(Outcome(name, None, "failed"))
+            clear_table(spark, path, fmt)
     return spark.createDataFrame([(o.table, o.row_count, o.status) for o in outcomes], MANIFEST_SCHEMA)

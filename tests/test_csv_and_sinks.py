@@ -19,8 +19,9 @@ from merchantlens.plans import insights
 from merchantlens.plans.batch import run_batch
 from merchantlens.plans.sales import accepted_rows
 from merchantlens.sources import csv_lines
-from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_quarantine
+from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_parquet, write_quarantine
 from merchantlens.sources.tables import load_merchants, load_transactions, raw_merchants, raw_transactions
+from merchantlens.sources.workspace import new_run_folder
 from tests.conftest import assert_same_rows, data_dir
 
 HEADER = "merchant_name,merchant_id,city_id,numerical_1"
@@ -165,7 +166,9 @@ def test_publish_continues_past_a_failure(spark, tmp_path):
     def broken():
         raise RuntimeError("made-up failure")
 
+    write_parquet(good, str(tmp_path / "two"))  # left by an earlier run
     manifest = publish_results(spark, [("one", good), ("two", broken), ("three", good)], str(tmp_path), "parquet")
+    assert spark.read.parquet(str(tmp_path / "two")).count() == 0
     assert [tuple(r) for r in manifest.collect()] == [("one", 3, "written"), ("two", None, "failed"), ("three", 3, "written")]
     with pytest.raises(ValueError):
         publish_results(spark, [("one", good)], str(tmp_path / "x"), "json")
@@ -220,3 +223,13 @@ def test_plans_use_group_limits_and_stay_in_the_jvm(spark):
     gate = classify_transactions(raw_transactions(spark, folder))
     gate_plan = gate._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in gate_plan and "PythonUDF" not in gate_plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_csv_keeps_line_breaks_quotes_and_commas_in_one_field(spark, single_file):
+    texts = ['a "b", c\nd', "x\r\ny", "\n", "lone\rreturn", " edge ", "", None, 'ends with "', "\\", '\\"', "last"]
+    table = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, first string, second string").coalesce(1)
+    path = new_run_folder(spark, "test-breaks")
+    write_csv(table, path, single_file=single_file)
+    back = read_back(spark, path, "csv", table)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
