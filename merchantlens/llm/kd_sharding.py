@@ -9,7 +9,7 @@ that holds the median is divided into finer bins, and so on.  Nothing is sorted
 whole, and no more than one row per shard and bin leaves the aggregations.
 
 Documents with equal text share one position, so a split keeps them together.  Only where a group
-is too heavy for that does the split pass through it, by document id.
+weighs more than a tenth of a shard does the split pass through it, by document id.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from merchantlens.llm.steps import with_text_key, written
 DIMENSION_BITS, TEXT_BITS, DOCUMENT_BITS = 26, 24, 12
 BIN_BITS = 16
 TOLERANCE = 0.02
+WHOLE_GROUP = 0.1
 SLOT_ROWS = 1_000_000
 
 
@@ -51,15 +52,18 @@ def _points(docs: DataFrame, key: str, text: str, categories: list[str]) -> Data
     return rows.drop(*places).join(written(groups, "shard-groups"), ["text_hash", "text_crc"])
 
 
-def _cuts(points: DataFrame, nodes: DataFrame, tolerated: float) -> DataFrame:
-    """``(node, cut)``: positions below ``cut`` hold ``goal`` of the node's weight, as nearly as bins of ``tolerated`` allow."""
+def _cuts(points: DataFrame, nodes: DataFrame, tolerated: float, whole_group: float) -> DataFrame:
+    """``(node, cut)``: positions below ``cut`` hold ``goal`` of the node's weight, as nearly as bins of ``tolerated`` allow.
+
+    A single text's bin may weigh up to ``whole_group``.
+    """
     bits = DIMENSION_BITS + TEXT_BITS + DOCUMENT_BITS
     state = nodes.select("node", "goal", "total", F.lit(0).cast("long").alias("bin"), F.lit(0.0).alias("below"))
     state = state.withColumn("inside", F.col("total").cast("double")).withColumn("shift", F.lit(bits))
     state = written(state, "shard-medians")
-    for shift in range(bits - BIN_BITS, -BIN_BITS, -BIN_BITS):
-        shift = max(shift, 0)
-        open_nodes = state.where(F.col("inside") > tolerated)
+    heaviest = tolerated
+    for shift in (*range(bits - BIN_BITS, DOCUMENT_BITS, -BIN_BITS), DOCUMENT_BITS, 0):
+        open_nodes = state.where(F.col("inside") > heaviest)
         inside = points.join(open_nodes, "node").where(F.expr("shiftright(position, shift)") == F.col("bin"))
         bins = inside.groupBy("node", F.shiftright("position", shift).alias("finer")).agg(F.sum("weight").alias("inside"))
         running = Window.partitionBy("node").orderBy("finer").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,8 +76,9 @@ def _cuts(points: DataFrame, nodes: DataFrame, tolerated: float) -> DataFrame:
             "node", "b.goal", "b.total", F.col("b.finer").alias("bin"), F.col("b.below").cast("double").alias("below"),
             F.col("b.inside").cast("double").alias("inside"), F.lit(shift).alias("shift"),
         )
-        state = written(state.where(F.col("inside") <= tolerated).unionByName(finer), "shard-medians")
-        if shift == 0 or state.where(F.col("inside") > tolerated).isEmpty():
+        state = written(state.where(F.col("inside") <= heaviest).unionByName(finer), "shard-medians")
+        heaviest = whole_group if shift == DOCUMENT_BITS else tolerated
+        if shift == 0 or state.where(F.col("inside") > heaviest).isEmpty():
             break
     # The cut is whichever end of the last bin comes closer to the goal.
     return state.selectExpr("node", "shiftleft(bin + int(2 * goal > 2 * below + inside), shift) AS cut")
@@ -90,7 +95,7 @@ def kd_tree_shards(
     """One row per document: ``key``, ``size``, ``text_crc``, ``shard`` and ``slot``.
 
     Give either the number of shards or the ``target_bytes`` of each.  ``size`` is the text's UTF-8 bytes plus one.
-    Shards are numbered from 0, and so are the slots within each, without gaps.  Null
+    Documents with equal text share a shard unless together they weigh more than a tenth of one.  Shards are numbered from 0, and so are the slots within each, without gaps.  Null
     texts count as empty, null categories as one value; repeated rows are documents of their own.
     """
     points = written(_points(docs, key, text, list(categories)), "shard-points")
@@ -117,7 +122,7 @@ def kd_tree_shards(
         placed = tree.join(nodes.select("node", "axis"), "node", "left").withColumn("position", position).drop("axis")
         placed = written(placed, "shard-tree")
         leaf_bytes = tree_bytes / shards
-        cuts = _cuts(placed.select("node", "position", F.col("size").alias("weight")), nodes, TOLERANCE * leaf_bytes)
+        cuts = _cuts(placed.select("node", "position", F.col("size").alias("weight")), nodes, TOLERANCE * leaf_bytes, WHOLE_GROUP * leaf_bytes)
         right = F.coalesce(F.col("position") >= F.col("cut"), F.lit(False))
         split = F.col("cut").isNotNull()
         tree = placed.join(cuts, "node", "left").select(

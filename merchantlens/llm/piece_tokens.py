@@ -79,11 +79,11 @@ class PieceEncoder:
         return [self.model.decode(part.tolist()) if len(part) else "" for part in np.split(ids, np.cumsum(sizes)[:-1])]
 
 
-def with_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` plus ``pieces``: the ``ids`` of each text, without begin or end ids, and the text ``decoded`` from them.
+def with_pieces(docs: DataFrame, model_file: str, text: str = "text", output: str = "pieces") -> DataFrame:
+    """``docs`` plus ``output``: the ``ids`` of each text, without begin or end ids, and the text ``decoded`` from them.
 
     ``model_file`` must be readable on every executor.  A null text counts as empty and
-    has no ids.  An input column ``pieces`` is replaced.
+    has no ids.  An input column of that name is replaced.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -101,4 +101,4 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFra
             yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     pieces = F.arrow_udf(encode, "ids array<int>, decoded string")
-    return docs.withColumn("pieces", pieces(F.col(text)))
+    return docs.withColumn(output, pieces(F.col(text)))

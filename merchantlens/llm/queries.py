@@ -7,6 +7,7 @@ that the operator itself returns.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from merchantlens.llm.steps import written
 from merchantlens.llm.token_alignment import with_alignment
 from merchantlens.llm.toxicity import fit_toxicity, with_toxicity
 from merchantlens.llm.vector_graph import graph_index, nearest_vectors
-from merchantlens.llm.version_sketch import fingerprint, likeness, paragraph_digests, with_next_text
+from merchantlens.llm.version_sketch import fingerprint, likeness, paragraph_digests, sketch, with_next_text
 from merchantlens.llm.vector_neighbours import near_duplicate_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -77,9 +78,9 @@ def version_likeness(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"),
-        paragraph_digests(edited).alias("edited"),
-        paragraph_digests(F.col("next_text")).alias("following"),
+        sketch(paragraph_digests(F.col("text"))).alias("own"),
+        sketch(paragraph_digests(edited)).alias("edited"),
+        sketch(paragraph_digests(F.col("next_text"))).alias("following"),
     )
     docs = written(docs, "version-paragraphs")
     return docs.select(
@@ -160,10 +161,15 @@ def piece_encoding(spark: SparkSession, folder: str, model_file: str | None = No
     )
 
 
+def longer_first(size: Column) -> Column:
+    """Rates to start a mix from: a copy of a longer document carries more context.  At most 1, for 1,000 words or more."""
+    return F.least(F.ln(size + 2) / math.log(1002), F.lit(1.0))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of all sources takes, with sources weighed 1, 2, 3 in turn."""
+    """How many words of every document a mix of all sources takes, with sources weighed 1, 2, 3 in turn and longer documents preferred."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
-    mixed = mix_sources(docs, weights=(1.0, 2.0, 3.0), max_repeats=3)
+    mixed = mix_sources(docs, weights=(1.0, 2.0, 3.0), max_repeats=3, prior=longer_first)
     return mixed.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken")
     )

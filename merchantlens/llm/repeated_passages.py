@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlens.llm.byte_blocks import blocks, gram_hashes, mix, pieces, row_bounds, sliding_minimum, utf8_bytes
-from merchantlens.llm.steps import Steps, with_text_key
+from merchantlens.llm.steps import Steps, free_name, with_text_key
 
 TEXT_KEY = ["text_hash", "text_crc"]
 RUNS = "text_hash long, text_crc long, start int, n int, gram long, print long"
@@ -220,21 +220,22 @@ def _cut(min_bytes: int, whole_characters: bool):
 
 
 def cut_repeated_passages(
-    docs: DataFrame, text: str = "text", min_bytes: int = 400, whole_characters: bool = False
+    docs: DataFrame, text: str = "text", min_bytes: int = 400, whole_characters: bool = False, output: str = "passages"
 ) -> DataFrame:
-    """``docs`` in the same number of rows plus ``passages``: what is left of each text.
+    """``docs`` in the same number of rows plus ``output``: what is left of each text.
 
-    ``passages`` is a struct of ``kept`` (the remaining UTF-8 bytes), ``n_removed``
+    ``output`` is a struct of ``kept`` (the remaining UTF-8 bytes), ``n_removed``
     (bytes) and ``n_spans`` (maximal removed spans; spans that touch are one).  A byte goes when a
     string of ``min_bytes`` bytes over it also starts anywhere else in the input.
     With ``whole_characters`` the ends of a span shrink to whole characters, so
     ``kept`` is valid UTF-8.  A null text counts as empty.  A column of the input
-    named ``passages`` is replaced; all others stay.
+    named ``output`` is replaced; all others stay.
     """
     cut = F.pandas_udf(_cut(min_bytes, whole_characters), "kept binary, n_removed long, n_spans long")
     spans = repeated_windows(docs, text, min_bytes)
     key = F.struct(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), F.crc32(F.coalesce(F.col(text), F.lit(""))))
-    marks = spans.select(F.struct(*TEXT_KEY).alias("_key"), F.col("runs").alias("_runs"))
-    rows = docs.drop("passages").withColumn("_key", key).join(marks, "_key", "left")
-    passages = cut(F.col(text).cast("binary"), F.col("_runs.start"), F.col("_runs.n"))
-    return rows.withColumn("passages", passages).drop("_key", "_runs")
+    place, runs = free_name(docs, "_key"), free_name(docs, "_runs")
+    marks = spans.select(F.struct(*TEXT_KEY).alias(place), F.col("runs").alias(runs))
+    rows = docs.withColumn(place, key).join(marks, place, "left")
+    passages = cut(F.col(text).cast("binary"), F.col(f"{runs}.start"), F.col(f"{runs}.n"))
+    return rows.withColumn(output, passages).drop(place, runs)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlens.llm.components import connected_components
-from merchantlens.llm.steps import with_text_key, written
+from merchantlens.llm.steps import free_name, with_text_key, written
 
 MAX_DISTANCE = 3
 SHINGLE_SEED = 42
@@ -192,8 +192,9 @@ def one_of_each_group(
 ) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns; repeated rows count once."""
     kept = near_duplicate_groups(docs, key, text, shingle_words, max_distance).where("kept")
-    kept = kept.select(F.struct(key, "text_hash", "text_crc").alias("_document")).distinct()
+    name = free_name(docs, "_document")
+    kept = kept.select(F.struct(key, "text_hash", "text_crc").alias(name)).distinct()
     value = F.coalesce(F.col(text), F.lit(""))
     document = F.struct(F.col(key), F.xxhash64(value).alias("text_hash"), F.crc32(value).alias("text_crc"))
-    rows = docs.withColumn("_document", document).join(kept, "_document", "left_semi")
-    return rows.dropDuplicates(["_document"]).drop("_document")
+    rows = docs.withColumn(name, document).join(kept, name, "left_semi")
+    return rows.dropDuplicates([name]).drop(name)

@@ -4,7 +4,8 @@ Each source gets a target number of words.  Document rates come from entropy
 balancing: of all rates that meet the targets, take those closest to the prior
 rates in relative entropy, weighed by words.  They have the form
 ``prior * exp(tilt)`` with one tilt per source, which Newton's method finds in the
-convex dual.  Each iteration is one aggregation over the documents.
+convex dual.  Each iteration is one aggregation over the documents.  A step that would leave the
+range in which the tilt must lie is replaced by the middle of that range, so the iterations always end.
 
 Rates become whole copies by sequential Poisson sampling: every document gets the
 whole part of its rate, and those first in a random order weighed by the fractions get one
@@ -14,15 +15,20 @@ What leaves the aggregations is one row per source: the documents never shuffle.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchantlens.llm.steps import written
+from merchantlens.llm.steps import free_name, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 4096
 TOLERANCE = 1e-9
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 100
+MOST_SWAPS = 4
+CLOSE_ENOUGH = 0.001
 
 
 def word_count(text: str) -> Column:
@@ -59,9 +65,13 @@ def _rate(max_repeats: float) -> Column:
 
 
 def balance(rows: DataFrame, targets: DataFrame, max_repeats: float) -> DataFrame:
-    """``targets`` plus the ``tilt`` of each source, for ``rows`` of ``(source, size, prior)``."""
+    """``targets`` plus the ``tilt`` of each source, for ``rows`` of ``(source, size, prior)``.
+
+    Raises ``RuntimeError`` if the iterations end without a solution.
+    """
     start = F.when((F.col("target") > 0) & (F.col("source_size") > 0), F.ln(F.col("target") / F.col("source_size")))
-    state = written(targets.withColumn("tilt", F.coalesce(start, F.lit(0.0))), "source-tilts")
+    state = targets.withColumns({"tilt": F.coalesce(start, F.lit(0.0)), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    state = written(state, "source-tilts")
     for _ in range(MAX_ITERATIONS):
         rate = _rate(max_repeats)
         rated = rows.join(state, rows.source.eqNullSafe(state.source)).select(state.source, "size", rate.alias("rate"))
@@ -70,15 +80,22 @@ def balance(rows: DataFrame, targets: DataFrame, max_repeats: float) -> DataFram
             F.sum(F.when(F.col("rate") < max_repeats, F.col("size") * F.col("rate")).otherwise(0.0)).alias("slope"),
         )
         joined = state.join(sums.withColumnRenamed("source", "s"), state.source.eqNullSafe(F.col("s")), "left")
-        step = F.when(F.col("slope") > 0, (F.col("target") - F.col("words")) / F.col("slope")).otherwise(0.0)
-        miss = F.when(F.col("slope") > 0, F.abs(F.col("target") - F.col("words")) / F.col("target")).otherwise(0.0)
-        tilt = F.col("tilt") + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), step))
-        moved = joined.select(state.source, "source_size", "target", tilt.alias("tilt"), miss.alias("miss"))
+        lacking = F.col("target") - F.col("words")
+        step = F.when(F.col("slope") > 0, lacking / F.col("slope")).otherwise(2 * F.signum(lacking))
+        miss = F.when(F.col("target") > 0, F.abs(lacking) / F.col("target")).otherwise(0.0)
+        low = F.when(F.col("words") <= F.col("target"), F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(F.col("words") >= F.col("target"), F.col("tilt")).otherwise(F.col("high"))
+        moved = joined.select(
+            state.source, "source_size", "target", "tilt", low.alias("low"), high.alias("high"), step.alias("step"), miss.alias("miss")
+        )
         moved = written(moved, "source-tilts")
-        state = moved.drop("miss")
         if (moved.agg(F.max("miss")).first()[0] or 0.0) <= TOLERANCE:
-            break
-    return state
+            return moved.select("source", "source_size", "target", "tilt")
+        aim = F.col("tilt") + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("step")))
+        outside = (aim < F.col("low")) | (aim > F.col("high"))
+        aim = F.when(F.col("miss") <= TOLERANCE, F.col("tilt")).when(outside, (F.col("low") + F.col("high")) / 2).otherwise(aim)
+        state = moved.select("source", "source_size", "target", aim.alias("tilt"), "low", "high")
+    raise RuntimeError(f"no mix meets the targets after {MAX_ITERATIONS} iterations")
 
 
 def _lot(rate: Column, draw: Column) -> Column:
@@ -94,19 +111,22 @@ def mix_sources(
     text: str = "text",
     weights: tuple[float, ...] = (1.0, 2.0, 3.0),
     max_repeats: int = 3,
-    prior: str | None = None,
+    prior: Callable[[Column], Column] | None = None,
+    output: str = "mix",
 ) -> DataFrame:
-    """``docs`` plus ``mix``: ``size``, ``source_size``, ``target`` and ``copies`` of each document.
+    """``docs`` plus ``output``, a struct of ``size``, ``source_size``, ``target``, ``rate`` and ``copies`` of each document.
 
     ``size`` counts words.  ``copies`` is between 0 and ``max_repeats``; within each source,
     copies times sizes add up to the target, give or take about half of one document.
-    ``prior`` names a column of positive rates to stay close to.  Null sources form one source; null
-    texts have size 0; repeated rows share their fate.  An input column ``mix`` is replaced.
+    The rates, of which ``copies`` are the rounded form, meet the targets exactly and otherwise stay close to ``prior``: positive rates, made from the
+    size and any columns of ``docs``; 1 by default and for nulls.  Null sources form one source; null
+    texts have size 0; repeated rows share their fate.  An input column named ``output`` is replaced.
     """
-    rate_before = F.coalesce(F.col(prior).cast("double"), F.lit(1.0)) if prior else F.lit(1.0)
+    size = word_count(text)
+    rate_before = F.coalesce(prior(size).cast("double"), F.lit(1.0)) if prior else F.lit(1.0)
     slim = docs.select(
         F.col(source).cast("string").alias("source"),
-        word_count(text).alias("size"),
+        size.alias("size"),
         rate_before.alias("prior"),
         F.xxhash64(F.col(key)).alias("draw"),
     )
@@ -142,27 +162,48 @@ def mix_sources(
     taken = drawn.groupBy("source").agg(
         F.sum(F.col("size") * (F.floor("rate") + F.coalesce(F.col("extra").cast("int"), F.lit(0)))).alias("taken")
     )
-    state = state.join(taken.withColumnRenamed("source", "t"), state.source.eqNullSafe(F.col("t"))).drop("t")
-    # One document of about the size of what is missing, or too much, changes sides.
-    gap = state.select(F.col("source").alias("g"), (F.col("target") - F.col("taken")).alias("gap"))
-    off = F.abs(F.abs("gap") - F.col("size"))
-    movable = drawn.join(gap, drawn.source.eqNullSafe(F.col("g"))).where((F.col("gap") < 0) == F.col("extra"))
-    moved = movable.where(off < F.abs("gap")).groupBy("source").agg(F.min(F.struct(off, "lot")).alias("moved"))
-    moved = moved.select(F.col("source").alias("m"), F.col("moved.lot").alias("moved"))
-    plan = state.join(edge, state.source.eqNullSafe(edge.s), "left").join(
-        moved, state.source.eqNullSafe(F.col("m")), "left"
+    gaps = state.join(taken.withColumnRenamed("source", "t"), state.source.eqNullSafe(F.col("t"))).select(
+        state.source.alias("g"), "target", (F.col("target") - F.col("taken")).alias("gap"), F.array().cast("array<double>").alias("swapped")
     )
+    swapped = _swaps(drawn.drop("target"), written(gaps, "source-gaps"))
+    plan = state.join(edge, state.source.eqNullSafe(edge.s), "left").join(swapped, state.source.eqNullSafe(F.col("g")), "left")
+    place, terms = free_name(docs, "_source"), free_name(docs, "_plan")
     plan = plan.select(
-        F.struct(state.source.alias("source")).alias("_source"),
-        F.struct("source_size", "target", "tilt", "cut", "moved").alias("_plan"),
+        F.struct(state.source.alias("source")).alias(place),
+        F.struct("source_size", state.target.alias("target"), "tilt", "cut", "swapped").alias(terms),
     )
     plan = written(plan, "source-plan")
 
-    tilted = rate_before * F.exp("_plan.tilt")
-    rate = F.least(F.lit(float(max_repeats)), tilted)
+    rate = F.least(F.lit(float(max_repeats)), rate_before * F.exp(f"{terms}.tilt"))
     lot = _lot(rate, F.xxhash64(F.col(key)))
-    extra = F.coalesce((lot <= F.col("_plan.cut")) != (lot == F.coalesce("_plan.moved", F.lit(-1.0))), F.lit(False))
+    swap = F.coalesce(F.array_contains(f"{terms}.swapped", lot), F.lit(False))
+    extra = F.coalesce((lot <= F.col(f"{terms}.cut")) != swap, F.lit(False))
     copies = (F.floor(rate) + extra.cast("int")).cast("int")
-    mix = F.struct(word_count(text).alias("size"), "_plan.source_size", "_plan.target", copies.alias("copies"))
-    placed = docs.withColumn("_source", F.struct(F.col(source).cast("string").alias("source")))
-    return placed.join(plan, "_source").withColumn("mix", mix).drop("_source", "_plan")
+    mix = F.struct(
+        size.alias("size"), f"{terms}.source_size", f"{terms}.target", rate.alias("rate"), copies.alias("copies")
+    )
+    placed = docs.withColumn(place, F.struct(F.col(source).cast("string").alias("source")))
+    return placed.join(plan, place).withColumn(output, mix).drop(place, terms)
+
+
+def _swaps(drawn: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``gaps`` with the lots of up to ``MOST_SWAPS`` documents per source that change sides to bring it closer to its target.
+
+    Each is the document whose size comes closest to what is missing, or too much.
+    """
+    for _ in range(MOST_SWAPS):
+        off = F.abs(F.abs("gap") - F.col("size"))
+        movable = drawn.join(gaps, drawn.source.eqNullSafe(gaps.g)).where((F.col("gap") < 0) == F.col("extra"))
+        movable = movable.where((off < F.abs("gap")) & (F.abs("gap") > CLOSE_ENOUGH * F.col("target")))
+        movable = movable.where(~F.array_contains("swapped", F.col("lot")))
+        best = movable.groupBy("source").agg(F.min(F.struct(off.alias("off"), "lot", "size")).alias("best"))
+        best = written(best, "source-swaps")
+        if best.isEmpty():
+            break
+        moved = F.coalesce(F.signum("gap") * F.col("best.size"), F.lit(0.0))
+        lots = F.when(F.col("best").isNull(), F.col("swapped")).otherwise(F.concat("swapped", F.array("best.lot")))
+        gaps = gaps.join(best, gaps.g.eqNullSafe(best.source), "left").select(
+            "g", "target", (F.col("gap") - moved).alias("gap"), lots.alias("swapped")
+        )
+        gaps = written(gaps, "source-gaps")
+    return gaps.drop("target", "gap")

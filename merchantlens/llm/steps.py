@@ -49,6 +49,14 @@ class Steps:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any letter case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_key(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` plus ``text_hash`` and ``text_crc``, 96 bits that stand for the text (null counts as empty).
 

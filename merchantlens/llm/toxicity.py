@@ -165,8 +165,11 @@ def fit_toxicity(
     return ToxicityModel(features, weights * size, float(bias))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` plus ``toxicity`` (0 to 1, higher is more toxic); null and empty texts get the score of a text without words."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
+    """``docs`` plus ``output`` (0 to 1, higher is more toxic); null and empty texts get the score of a text without words.
+
+    An input column of that name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,4 +178,4 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             parts = [shared.value.scores(texts.slice(at, 256), table) for at in range(0, len(texts), 256)]
             yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    return docs.withColumn("toxicity", F.arrow_udf(score, "double")(F.col(text)))
+    return docs.withColumn(output, F.arrow_udf(score, "double")(F.col(text)))

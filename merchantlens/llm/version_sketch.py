@@ -6,7 +6,7 @@ of its digests and that of their checksums.  Subtracting the tables of two versi
 cancels what they share.  Cells that hold a single digest then give it away, which
 opens further cells, until the differing paragraphs are all recovered.
 
-A difference can be larger than a table holds, so a row of tables divides the digests among them.
+A difference can be larger than a fingerprint holds.  Then a row of further tables divides the digests among them.
 Those that cannot be emptied have their digests dealt out anew, more finely.  What even then stays closed is counted
 by comparing the digests themselves, so the result is exact for texts of any length.
 """
@@ -86,11 +86,29 @@ def _empty() -> Column:
     return F.array_repeat(cell, CELLS)
 
 
-def fingerprint(digests: Column) -> Column:
-    """The table of ``digests`` as hexadecimal text: per cell the count, the digests and the checksums."""
+def sketch(digests: Column) -> Column:
+    """``digests`` and the ``cells`` of their table, which is the fingerprint."""
+    return _bound(digests, lambda d: F.struct(d.alias("digests"), _add(_empty(), _signed(d, 1)).alias("cells")))
+
+
+def _subtracted(a: Column, b: Column) -> Column:
+    """The table of what two tables do not share."""
+    return F.zip_with(
+        a,
+        b,
+        lambda x, y: F.struct(
+            (x["n"] - y["n"]).alias("n"),
+            x["digest"].bitwiseXOR(y["digest"]).alias("digest"),
+            x["check"].bitwiseXOR(y["check"]).alias("check"),
+        ),
+    )
+
+
+def fingerprint(sketch: Column) -> Column:
+    """The table of a sketch as hexadecimal text: per cell the count, the digests and the checksums."""
     return F.array_join(
         F.transform(
-            _add(_empty(), _signed(digests, 1)),
+            sketch["cells"],
             lambda c: F.concat(
                 F.lpad(F.hex(c["n"]), 4, "0"),
                 F.lpad(F.hex(c["digest"]), 16, "0"),
@@ -171,10 +189,17 @@ def _recovered(signed: Column, parts: Column, turn: int, otherwise: Callable[[Co
 
 
 def differing_paragraphs(a: Column, b: Column) -> Column:
-    """Number of digests in one of two arrays only, recovered from the difference of their tables.
+    """Number of digests in one of two sketches only, recovered by subtracting one fingerprint from the other.
 
+    Where that leaves too much to recover, larger tables are made of the digests.
     Pass stored columns: Spark would compute other expressions anew for every cell.
     """
+    found = _peeled(_subtracted(a["cells"], b["cells"]))
+    return _bound(found, lambda n: F.when(n >= 0, n).otherwise(_by_larger_tables(a["digests"], b["digests"])))
+
+
+def _by_larger_tables(a: Column, b: Column) -> Column:
+    """Number of digests in one of two arrays only, by as many tables as they may need."""
 
     def again(part: Column) -> Column:
         return _recovered(part, F.size(part), 1, _compared)
@@ -185,8 +210,8 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common paragraphs among all of two digest arrays; 1 for two empty texts."""
-    total = F.size(a) + F.size(b)
+    """Share of common paragraphs among all of two sketches; 1 for two empty texts."""
+    total = F.size(a["digests"]) + F.size(b["digests"])
     return _bound(
         differing_paragraphs(a, b),
         lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)),

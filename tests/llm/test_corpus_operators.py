@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from merchantlens.llm.components import connected_components
 from merchantlens.llm.kd_sharding import kd_tree_shards
@@ -24,7 +25,7 @@ from merchantlens.llm.simhash import near_duplicate_groups, one_of_each_group
 from merchantlens.llm.source_mix import mix_sources
 from merchantlens.llm.toxicity import fit_toxicity, with_toxicity
 from merchantlens.llm.vector_neighbours import near_duplicate_vectors
-from merchantlens.llm.version_sketch import likeness, paragraph_digests, with_next_text
+from merchantlens.llm.version_sketch import likeness, paragraph_digests, sketch, with_next_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, text_hash string"
 WORDS = ["oak", "elm", "fir", "ash", "yew", "lime", "pine", "rowan", "cedar", "été"]
@@ -136,6 +137,55 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mix_sources(docs).count() == docs.count() and mix_sources(empty).count() == 0
 
 
+def test_mix_stays_close_to_the_prior_and_meets_its_targets(spark):
+    rng = random.Random(11)
+    # The prior of a text is made up: its number in the text's own column "lang".
+    rows = [(i, sentence(rng, rng.randint(1, 60)), str(rng.choice([0.01, 0.2, 1, 5])), "abc"[i % 3], None) for i in range(600)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), prior=lambda size: F.col("lang").cast("double")).collect()
+    for source in "abc":
+        own = [r for r in mixed if r.source == source]
+        size, prior = np.array([r.mix.size for r in own]), np.array([float(r.lang) for r in own])
+        low, high = -20.0, 20.0
+        for _ in range(80):
+            tilt = (low + high) / 2
+            rate = np.minimum(3, prior * np.exp(tilt))
+            low, high = (tilt, high) if rate @ size < own[0].mix.target else (low, tilt)
+        assert [r.mix.rate for r in own] == pytest.approx(rate.tolist(), rel=1e-6)
+        assert all(np.floor(r.mix.rate) <= r.mix.copies <= np.ceil(r.mix.rate) for r in own)
+        assert size @ [r.mix.copies for r in own] == pytest.approx(own[0].mix.target, abs=30)
+
+
+def test_columns_with_the_names_of_results_and_helpers_stay(spark, docs):
+    import corpus_pipeline
+
+    names = ["toxicity", "passages", "mix", "copy", "pieces", "ids", "_document", "_key", "_copy", "_runs", "_source", "_plan"]
+    clashing = docs.withColumns({name: F.lit(name) for name in names})
+    stages = [corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_passages, corpus_pipeline.mix, corpus_pipeline.encode]
+    for stage in stages:
+        result = stage(spark, clashing, "")
+        found = result.select(names).distinct().collect()
+        assert [tuple(row) for row in found] == [tuple(names)] and result.columns[: len(clashing.columns)] == clashing.columns
+    labels = spark.createDataFrame([(i, i % 2) for i in range(19)], "doc_id long, toxic int")
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/made-up-labels"
+    labels.write.mode("overwrite").parquet(f"{folder}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, clashing, folder)
+    assert kept.columns == clashing.columns and {r.toxicity for r in kept.collect()} == {"toxicity"}
+
+
+def test_equal_texts_share_a_shard_unless_they_are_heavy(spark):
+    rng = random.Random(12)
+    common = [sentence(rng, 40) for _ in range(30)]
+    rows = [(i, common[i % 30] if i % 4 == 0 else sentence(rng, 40), "en", "ab"[i % 2], None) for i in range(4000)]
+    got = kd_tree_shards(spark.createDataFrame(rows, SCHEMA), shards=4).collect()
+    shards = defaultdict(set)
+    for r in got:
+        shards[rows[r.doc_id][1]].add(r.shard)
+    size = Counter()
+    for r in got:
+        size[r.shard] += r["size"]
+    assert all(len(s) == 1 for s in shards.values()) and max(size.values()) < 1.1 * min(size.values())
+
+
 def test_shards_are_even_and_numbered(spark, docs, empty):
     rng = random.Random(2)
     rows = [(i, sentence(rng, rng.randint(5, 60)) if i % 3 else "one text of a third", "en", "abcd"[i % 4], None) for i in range(3000)]
@@ -155,9 +205,9 @@ def test_likeness_is_the_share_of_common_paragraphs(spark, docs, texts):
     lines = [sentence(rng, 6) + str(i) for i in range(60)]
     pairs = [(lines[:a], lines[b:c]) for a, b, c in ((0, 0, 0), (1, 0, 1), (10, 5, 20), (60, 30, 60), (30, 30, 60), (60, 0, 59))]
     frame = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in pairs], "a string, b string")
-    frame = frame.select(paragraph_digests(frame.a).alias("a"), paragraph_digests(frame.b).alias("b"))
+    frame = frame.select(sketch(paragraph_digests(frame.a)).alias("a"), sketch(paragraph_digests(frame.b)).alias("b"))
     for row in frame.select("a", "b", likeness(frame.a, frame.b).alias("like")).collect():
-        a, b = set(row.a), set(row.b)
+        a, b = set(row.a.digests), set(row.b.digests)
         assert row.like == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
@@ -168,6 +218,7 @@ def test_likeness_of_long_texts_and_clashing_digests_is_exact(spark):
     clashing = [7 * i for i in range(1, 61)]
     pairs = [(long[:10_000], long[5_000:]), (clashing[:2] + long[:6], long[:6]), (clashing[:40], clashing[20:])]
     frame = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    frame = frame.select(sketch(frame.a).alias("a"), sketch(frame.b).alias("b"))
     got = [row.like for row in frame.select(likeness(frame.a, frame.b).alias("like")).collect()]
     assert got == pytest.approx([len(set(a) & set(b)) / len(set(a) | set(b)) for a, b in pairs])
 
@@ -176,10 +227,20 @@ def test_small_edits_of_a_long_line_leave_most_of_it_alike(spark):
     line = "".join(f"{i:05d} " for i in range(200))
     edited = line[:400] + "#" + line[401:900] + "#" + line[901:]
     frame = spark.createDataFrame([(line, edited)], "a string, b string")
-    frame = frame.select(paragraph_digests(frame.a).alias("a"), paragraph_digests(frame.b).alias("b"))
+    frame = frame.select(sketch(paragraph_digests(frame.a)).alias("a"), sketch(paragraph_digests(frame.b)).alias("b"))
     assert frame.select(likeness(frame.a, frame.b)).first()[0] > 0.7
 
 
+def test_small_differences_come_from_the_fingerprints_alone(spark):
+    digests = np.random.default_rng(10).integers(-(2**63), 2**63 - 1, 43).tolist()
+    frame = spark.createDataFrame([(digests[:40], digests[4:])], "a array<long>, b array<long>")
+    frame = frame.select(sketch(frame.a).alias("a"), sketch(frame.b).alias("b"))
+    # Digests replaced by others of the same number: what differs must be read from the cells.
+    blank = [F.struct(F.array_repeat(F.lit(0).cast("long"), n).alias("digests"), f"{c}.cells") for c, n in (("a", 40), ("b", 39))]
+    frame = frame.select(blank[0].alias("a"), blank[1].alias("b"))
+    assert frame.select(likeness(frame.a, frame.b)).first()[0] == pytest.approx(36 / 43)
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
