@@ -4,21 +4,24 @@ Deliveries arrive as files of ``(file_name, line_no, line)`` rows.  Each
 micro-batch stages its files as CSV, parses them as the batch loader does, and
 merges the parsed rows into the dimension by ``merchant_id`` under the
 deduplication order (smallest name, NULL names last, then the other columns).
-The merged dimension is written as a new version folder named after the batch
-id and built from the newest committed version before it, so a replayed batch
-rebuilds the same version and a delivery seen twice changes nothing.
+The dimension lies in buckets of merchant ids, and a delivery rewrites only those
+that it has merchants for.  A replayed batch starts from the dimension as the
+batch before it left it, and a delivery seen twice changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from merchantlens.schemas import MERCHANTS_SCHEMA
 from merchantlens.operators.dedup import dedup_merchants
 from merchantlens.sources import csv_lines
+from merchantlens.streaming.buckets import BucketTable
 
 DELIVERY_SCHEMA = "file_name string, line_no bigint, line string"
+BUCKETS = 64
 
 
 def read_delivery_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -26,30 +29,14 @@ def read_delivery_stream(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+def _dimension(spark: SparkSession, root: str) -> BucketTable:
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MERCHANTS_SCHEMA)
+    return BucketTable(spark, root, schema, F.pmod(F.xxhash64("merchant_id"), F.lit(BUCKETS)), BUCKETS)
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version:010d}"
-
-
-def read_dimension(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The newest committed dimension version (older than ``before`` when given); empty if none."""
-    versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], MERCHANTS_SCHEMA)
-    return spark.read.schema(MERCHANTS_SCHEMA).parquet(_version_path(root, versions[-1]))
+def read_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension as the last delivery left it; empty if there is none."""
+    return _dimension(spark, root).read()
 
 
 def start_merchant_upsert(deliveries: DataFrame, root: str, staging: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
@@ -60,9 +47,7 @@ def start_merchant_upsert(deliveries: DataFrame, root: str, staging: str, checkp
         stage = f"{staging.rstrip('/')}/batch={batch_id:010d}"
         csv_lines.stage_files(batch, stage)
         parsed = csv_lines.parse_typed(csv_lines.read_staged_lines(spark, stage))
-        current = read_dimension(spark, root, before=batch_id)
-        merged = dedup_merchants(current.unionByName(parsed))
-        merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
+        _dimension(spark, root).merge(parsed, dedup_merchants, batch_id)
 
     writer = deliveries.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

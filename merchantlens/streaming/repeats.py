@@ -7,6 +7,9 @@ ascending, NULLs last), so only the first of them can be new.
 Within one day of arrivals, only a key's first row can be new.  So a key needs one entry per day, with its first
 and last arrival, and a comparison with the day before it.  The entries are plain aggregates that Spark combines
 before the shuffle: a key that makes up a third of all rows still costs one row per task and day.
+
+The entries of one day lie in one bucket, and days take turns in as many buckets as the window has days.  A micro-batch
+rewrites the days on which its rows arrived; from all others it reads the entries of its own keys.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from merchantlens.operators.dedup import transaction_preference
 from merchantlens.schemas import BUSINESS_KEY, RAW_TRANSACTIONS_SCHEMA
-from merchantlens.streaming.arrivals import RAW_COLUMNS, read_before, write_after
+from merchantlens.streaming.arrivals import RAW_COLUMNS
+from merchantlens.streaming.buckets import BucketTable
 
 REPEAT_WINDOW_DAYS = 31
 
@@ -45,8 +49,18 @@ def mark_repeats(
     newest = rows.agg(F.max("ingested_at").cast("string")).first()[0]
     recent = F.col("last_arrival") >= F.lit(newest).cast("timestamp_ntz") - window if newest else F.lit(True)
     key_fields = ", ".join(f"{c} {RAW_TRANSACTIONS_SCHEMA[c].dataType.simpleString()}" for c in BUSINESS_KEY)
-    schema = f"{key_fields}, day date, first_arrival timestamp_ntz, last_arrival timestamp_ntz"
-    seen = read_before(rows.sparkSession, seen_path, batch_id, schema).withColumn("row_id", F.lit(None).cast("bigint"))
+    schema = f"{key_fields}, day date, first_arrival timestamp_ntz, last_arrival timestamp_ntz, row_id bigint"
+    turns = window_days + 1
+    turn = F.pmod(F.unix_date("day"), F.lit(turns))
+    table = BucketTable(rows.sparkSession, seen_path, schema, turn, turns)
+
+    arrived = arrived.persist()
+    touched = table.touched(arrived)
+    rewritten = turn.isin(touched)
+    seen = table.read(batch_id).withColumn("row_id", F.lit(None).cast("bigint"))
+    keys = arrived.select(*[F.col(c).alias(f"arrived_{c}") for c in BUSINESS_KEY])
+    same_key = [F.col(c).eqNullSafe(F.col(f"arrived_{c}")) for c in BUSINESS_KEY]
+    seen = seen.where(rewritten).unionByName(seen.where(~rewritten).join(keys, same_key, "left_semi"))
 
     # An entry seen before has no row id and sorts first, so it wins over a new row of the same instant.
     days = arrived.unionByName(seen).groupBy(*BUSINESS_KEY, "day").agg(
@@ -55,9 +69,10 @@ def mark_repeats(
     before = F.lag("last_arrival").over(Window.partitionBy(*BUSINESS_KEY).orderBy("day"))
     is_new = before.isNull() | (before + window < F.col("first.first_arrival"))
     days = days.select(
-        *BUSINESS_KEY, "day", "first.first_arrival", "last_arrival", F.when(is_new, F.col("first.row_id")).alias("new_row_id")
+        *BUSINESS_KEY, "day", "first.first_arrival", "last_arrival", F.when(is_new, F.col("first.row_id")).alias("row_id")
     )
-    days = write_after(days.where(recent | F.col("new_row_id").isNotNull()), seen_path, batch_id)
+    days = table.replace(days.where(rewritten & (recent | F.col("row_id").isNotNull())), touched, batch_id)
+    arrived.unpersist()
 
-    new_rows = days.where(F.col("new_row_id").isNotNull()).select(F.col("new_row_id").alias("_row_id"), F.lit(True).alias("_new"))
+    new_rows = days.where(F.col("row_id").isNotNull()).select(F.col("row_id").alias("_row_id"), F.lit(True).alias("_new"))
     return rows.join(new_rows, "_row_id", "left").withColumn("_repeat", watched & F.col("_new").isNull()).drop("_new")

@@ -5,8 +5,8 @@ Each job classifies its micro-batches itself and resumes from its own checkpoint
 * ``start_clean_sales_sink`` and ``start_first_arrivals`` add each micro-batch's rows to a Parquet table.
 * ``start_city_revenue`` replaces the small table of totals per city after every micro-batch.
 * ``start_top_merchants`` ranks again only the months that a micro-batch touches.
-* ``start_hourly_revenue`` adds each micro-batch's sums per purchase hour; whether a row is late depends on that
-  row alone, so no state is kept.
+* ``start_hourly_revenue`` keeps one row per purchase hour and rewrites the months that a micro-batch touches.  Whether
+  a row is late depends on that row alone, so nothing else is kept.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from merchantlens.functions.time_labels import hour_start, month_label, month_st
 from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.ranking import top_k_per_group
 from merchantlens.streaming.arrivals import RAW_COLUMNS, read_before, start_batches, write_after, write_part
+from merchantlens.streaming.buckets import BucketTable
 from merchantlens.streaming.gate import batch_clean_rows
 from merchantlens.streaming.repeats import mark_repeats
 
@@ -26,6 +27,11 @@ from merchantlens.streaming.repeats import mark_repeats
 ALLOWED_LATENESS_HOURS = 2
 
 CITY_TOTALS_SCHEMA = "city_id int, total_revenue double, total_transactions bigint"
+MERCHANT_TOTALS_SCHEMA = "month_start date, city_id int, merchant string, purchase_total double, no_of_sales bigint"
+HOURS_SCHEMA = "window_start timestamp_ntz, total_revenue double, total_transactions bigint, late_rows bigint"
+
+# Clean sales were made from 2000 to 2029, so each of their months has a bucket of its own.
+SALE_MONTHS = 360
 
 
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +39,11 @@ def read_parts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def _by_month(spark: SparkSession, path: str, schema: str, time: str) -> BucketTable:
+    """A running table with one bucket per calendar month of the column ``time``."""
+    return BucketTable(spark, path, schema, F.pmod(F.year(time) * 12 + F.month(time), F.lit(SALE_MONTHS)), SALE_MONTHS)
+
+
 def start_clean_sales_sink(
     stream: DataFrame, merchants: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
@@ -73,24 +84,19 @@ def start_city_revenue(stream: DataFrame, result_path: str, checkpoint: str, *,
 def start_top_merchants(
     stream: DataFrame, merchants: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True, k: int = 5
 ) -> StreamingQuery:
-    """The top ``k`` merchants per calendar month and city, one folder per month.
+    """The top ``k`` merchants per calendar month and city, one folder per month; totals are kept beside the checkpoint."""
 
-    Totals are stored per month and micro-batch.  Clean sales span at most 30 years, so the list of months is short.
-    """
-    totals_path = f"{checkpoint}/merchant_totals"
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("month_start", "city_id", "merchant").agg(
+            F.sum("purchase_total").alias("purchase_total"), F.sum("no_of_sales").alias("no_of_sales")
+        )
 
     def update(rows: DataFrame, batch_id: int) -> None:
         sales = build_clean_sales(batch_clean_rows(rows, batch_id, checkpoint), merchants)
         arrived = sales.groupBy(month_start("purchase_date").alias("month_start"), "city_id", "merchant").agg(
             F.sum("purchase_amount").alias("purchase_total"), F.count(F.lit(1)).alias("no_of_sales")
         )
-        write_part(arrived, totals_path, batch_id, "month_start")
-        stored = rows.sparkSession.read.schema(arrived.withColumn("batch_id", F.lit(0).cast("bigint")).schema).parquet(totals_path)
-        months = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("month_start").distinct().collect()]
-        totals = stored.where(F.col("month_start").isin(months) & (F.col("batch_id") <= batch_id))
-        totals = totals.groupBy("month_start", "city_id", "merchant").agg(
-            F.sum("purchase_total").alias("purchase_total"), F.sum("no_of_sales").alias("no_of_sales")
-        )
+        totals = _by_month(rows.sparkSession, f"{checkpoint}/merchant_totals", MERCHANT_TOTALS_SCHEMA, "month_start").merge(arrived, add_up, batch_id)
         top = top_k_per_group(totals, ["month_start", "city_id"], [F.col("purchase_total").desc(), F.col("merchant").asc()], k)
         top = top.select("month_start", month_label("month_start").alias("month"), "city_id", "merchant", "purchase_total", "no_of_sales")
         top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(result_path)
@@ -101,10 +107,15 @@ def start_top_merchants(
 def start_hourly_revenue(
     stream: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True, lateness_hours: int = ALLOWED_LATENESS_HOURS
 ) -> StreamingQuery:
-    """Add each micro-batch's revenue, admitted rows and late rows per purchase hour; read with ``hourly_revenue``."""
+    """Keep revenue, admitted rows and late rows per purchase hour; read with ``hourly_revenue``."""
     close = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
     admitted = F.coalesce(F.col("ingested_at") < close, F.lit(False))
 
+    def add_up(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("window_start").agg(
+            *[F.sum(c).alias(c) for c in ("total_revenue", "total_transactions", "late_rows")]
+        )
+
     def add(rows: DataFrame, batch_id: int) -> None:
         clean = batch_clean_rows(rows, batch_id, checkpoint).withColumn("window_start", hour_start("purchase_date"))
         hours = clean.groupBy("window_start").agg(
@@ -112,7 +123,7 @@ def start_hourly_revenue(
             F.count_if(admitted).alias("total_transactions"),
             F.count_if(~admitted).alias("late_rows"),
         )
-        write_part(hours, result_path, batch_id)
+        _by_month(rows.sparkSession, result_path, HOURS_SCHEMA, "window_start").merge(hours, add_up, batch_id)
 
     return start_batches(stream, add, checkpoint, available_now=available_now)
 
@@ -122,11 +133,7 @@ def hourly_revenue(
 ) -> DataFrame:
     """One row per purchase hour; with ``closed_at``, a wall-clock time, only hours that take no more rows by then."""
     end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    hours = read_parts(spark, result_path)
+    hours = _by_month(spark, result_path, HOURS_SCHEMA, "window_start").read()
     if closed_at is not None:
         hours = hours.where(end + F.expr(f"INTERVAL {lateness_hours} HOURS") <= F.lit(closed_at).cast("timestamp_ntz"))
-    return hours.groupBy("window_start").agg(
-        F.sum("total_revenue").alias("total_revenue"),
-        F.sum("total_transactions").alias("total_transactions"),
-        F.sum("late_rows").alias("late_rows"),
-    ).select("window_start", end.alias("window_end"), "total_revenue", "total_transactions", "late_rows")
+    return hours.select("window_start", end.alias("window_end"), "total_revenue", "total_transactions", "late_rows")

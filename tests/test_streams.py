@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from merchantlens.schemas import RAW_TRANSACTIONS_SCHEMA
 from merchantlens.streaming import reports
 from merchantlens.streaming.arrivals import read_transaction_stream
+from merchantlens.streaming.buckets import BucketTable
 from merchantlens.streaming.gate import batch_statuses, read_gate_output, start_quality_gate
 
 NOON = datetime(2019, 5, 6, 12, 20)
@@ -83,3 +84,35 @@ def test_hours_count_every_clean_row_once(spark, tmp_path, partitions):
     assert rows == [(noon, noon + hour, 13.0, 2, 2), (three, three + hour, 8.0, 1, 0)]
     closed = reports.hourly_revenue(spark, f"{tmp_path}/hours", closed_at="2019-05-06 15:00:00").collect()
     assert [r.window_start for r in closed] == [noon]
+
+
+def test_bucket_table_rewrites_only_touched_buckets(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path), "item int, n bigint", F.pmod("item", F.lit(4)), 4)
+
+    def merge(items: list[int], batch_id: int) -> None:
+        changes = spark.createDataFrame([(i, 1) for i in items], "item int, n bigint")
+        table.merge(changes, lambda rows: rows.groupBy("item").agg(F.sum("n").alias("n")), batch_id)
+
+    def files() -> dict:
+        return {f: f.stat().st_mtime_ns for f in tmp_path.glob("rows/bucket=*/*/*.parquet")}
+
+    assert table.read().count() == 0
+    merge([0, 1, 5], 0)
+    first = files()
+    merge([1, 2], 1)
+    merge([1, 2], 1)
+    assert first.items() <= files().items()
+    assert dict(table.read().collect()) == {0: 1, 1: 2, 5: 1, 2: 1}
+    assert dict(table.read(before=1).collect()) == {0: 1, 1: 1, 5: 1}
+    merge([4], 2)
+    assert dict(table.read().collect()) == {0: 1, 1: 2, 5: 1, 2: 1, 4: 1}
+    table.replace(table.read(3).where("false"), [1], 3)
+    assert dict(table.read().collect()) == {0: 1, 2: 1, 4: 1}
+
+
+def test_keys_are_forgotten_after_their_window(spark, tmp_path):
+    for batch_id, days in enumerate([0, 20, 32, 90]):
+        rows = [sale(f"c{days}", NOON + timedelta(days=days)), sale("often", NOON + timedelta(days=days))]
+        rows = spark.createDataFrame(rows, RAW_TRANSACTIONS_SCHEMA).withColumn("_row_id", F.monotonically_increasing_id())
+        statuses = {r.customer_id: r.status for r in batch_statuses(rows, batch_id, str(tmp_path)).collect()}
+        assert statuses == {f"c{days}": "clean", "often": "clean" if days in (0, 90) else "duplicate"}
