@@ -1,9 +1,8 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Vectors of a label with at most ``WHOLE_BLOCKS`` blocks of distinct ones are all compared with each other.  For larger labels, each
-pass draws random directions and gives every vector the string of rounded values it has along them.  Sorted by
-these strings, similar vectors stand close together, and each is compared with a block of neighbours or more, so the
-strings need to tell apart only what a block cannot hold, however crowded the place.
+Each pass draws random directions and gives every vector the string of rounded values it has along them.  Sorted by
+label and these strings, similar vectors stand close together, and each is compared with a block of neighbours or more, so
+the strings need to tell apart only what a block cannot hold, however crowded the place.
 
 A pass tears some pairs apart, the more the larger or denser the label.  So passes with other directions follow in
 turns, until a whole turn joins no further groups.  A pair that a pass finds with probability p is then missed
@@ -17,7 +16,6 @@ the counts leave a block.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +28,6 @@ from merchantlens.llm.steps import written
 
 PASSES_PER_TURN = 6
 BLOCK = 1024
-WHOLE_BLOCKS = 8
 DIRECTIONS = 32
 ROWS_PER_TASK = 20_000
 BLOCK_VECTORS = 2048
@@ -80,8 +77,8 @@ def _joined(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": names[hung], "b": names[root[hung]]})
 
 
-def _neighbour_links(least: float, block: int, back: int):
-    """Links between the groups of sorted vectors, each compared with its own block and ``back`` blocks before it."""
+def _neighbour_links(least: float, block: int):
+    """Links between the groups of sorted vectors, each compared with its own block and the one before it."""
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
@@ -94,16 +91,15 @@ def _neighbour_links(least: float, block: int, back: int):
             yield kept
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = deque(maxlen=back)
+        before = None
         for rows in blocks(batches):
             own = _units(rows["vector"]), rows["label"].to_numpy(), rows["group"].to_numpy()
-            before_with_label = [other for other in before if other[1][-1] == own[1][0]]
-            for vectors, label, group in [own, *before_with_label]:
+            for vectors, label, group in [own] if before is None else [own, before]:
                 width = min(own[0].shape[1], vectors.shape[1])
                 like = own[0][:, :width] @ vectors[:, :width].T >= least
                 a, b = np.nonzero(like & (own[1][:, None] == label) & (own[2][:, None] != group))
                 yield _joined(own[2][a], group[b])
-            before.append(own)
+            before = own
 
     return links
 
@@ -123,19 +119,10 @@ def _count_links(least: float):
 
 def _linked_groups(distinct: DataFrame, least: float, block: int) -> DataFrame:
     """``(node, component)`` of all linked vectors among the distinct ones."""
-    whole, find = _neighbour_links(least, block, WHOLE_BLOCKS), _neighbour_links(least, block, 1)
-    sizes = distinct.groupBy("label").agg((F.count(F.lit(1)) > WHOLE_BLOCKS * block).alias("large"))
-    rows = distinct.join(sizes, "label").select("node", "label", "vector", "large")
-    small = rows.where("not large").repartition("label").sortWithinPartitions("label")
-    links = small.select("label", "vector", F.col("node").alias("group")).mapInPandas(whole, "a long, b long")
-    groups = connected_components(links)
-
-    large = written(rows.where("large").drop("large"), "large-labels")
-    n_large = large.count()
-    if not n_large:
-        return groups
-    tasks = n_large // ROWS_PER_TASK + 1
-    found, grouped, nth = None, large.withColumn("group", F.col("node")), 0
+    find = _neighbour_links(least, block)
+    distinct = distinct.select("node", "label", "vector")
+    tasks = distinct.count() // ROWS_PER_TASK + 1
+    found, groups, grouped, nth = None, None, distinct.withColumn("group", F.col("node")), 0
     while True:
         turn = None
         for _ in range(PASSES_PER_TURN):
@@ -145,12 +132,11 @@ def _linked_groups(distinct: DataFrame, least: float, block: int) -> DataFrame:
             turn = links if turn is None else turn.union(links)
             nth += 1
         turn = written(turn, "vector-links")
-        if turn.isEmpty():
-            break
+        if groups is not None and turn.isEmpty():
+            return groups
         found = turn if found is None else found.union(turn)
-        joined = written(connected_components(found), "vector-groups")
-        grouped = large.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    return groups if found is None else groups.union(joined)
+        groups = written(connected_components(found), "vector-groups")
+        grouped = distinct.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
 def near_duplicate_vectors(
@@ -176,7 +162,7 @@ def near_duplicate_vectors(
         F.first("vector").alias("vector"), F.first("label").alias("label"), F.count(F.lit(1)).alias("copies"), F.min("key").alias("first")
     )
     distinct = written(distinct, "vectors")
-    groups = written(_linked_groups(distinct, least_cosine, block), "vector-groups")
+    groups = _linked_groups(distinct, least_cosine, block)
 
     members = distinct.select("node", "vector", "copies").join(groups, "node")
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
