@@ -41,14 +41,15 @@ def labelled_attempts(classified: DataFrame) -> DataFrame:
     )
 
 
-def denial_pipeline(reg: float = 0.01, iterations: int = 50) -> Pipeline:
+def denial_pipeline(reg: float = 0.001, iterations: int = 50) -> Pipeline:
+    """The unfitted model.  Features are not standardized, which would let rare merchants and cities escape the penalty."""
     hasher = FeatureHasher(
         inputCols=["log_amount", "plan", "hour", "weekday", "category_label", "merchant_key", "city", "state"],
         outputCol="features",
         numFeatures=HASHED_FEATURES,
         categoricalCols=["plan", "hour", "weekday", "category_label", "merchant_key", "city", "state"],
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations, standardization=False)
     return Pipeline(stages=[hasher, model])
 
 
