@@ -1,8 +1,8 @@
-"""Upserting merchant CSV deliveries into the merchant dimension, file by file.
+"""Upserting merchant CSV deliveries into the merchant dimension.
 
 Deliveries arrive as files of ``(file_name, line_no, line)`` rows.  Each
-micro-batch stages its files as CSV, parses them as the batch loader does, and
-merges the parsed rows into the dimension by ``merchant_id`` under the
+micro-batch takes all files that wait, each once, stages them as CSV, parses every file
+under its own header as the batch loader does, and merges the parsed rows into the dimension by ``merchant_id`` under the
 deduplication order (smallest name, NULL names last, then the other columns).
 The dimension lies in buckets of merchant ids, and a delivery rewrites only those
 that it has merchants for.  A replayed batch starts from the dimension as the
@@ -24,9 +24,16 @@ DELIVERY_SCHEMA = "file_name string, line_no bigint, line string"
 BUCKETS = 64
 
 
-def read_delivery_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Delivery files from ``landing``, one file per micro-batch, oldest first."""
-    return spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+def read_delivery_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivery files from ``landing``, oldest first; all waiting files at once unless limited.
+
+    Names are marked with the landed file, so a name that is delivered twice stands for two files even in one micro-batch.
+    """
+    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = F.hex(F.xxhash64("_metadata.file_path"))
+    return reader.parquet(landing).select(F.concat_ws("@", "file_name", landed).alias("file_name"), "line_no", "line")
 
 
 def _dimension(spark: SparkSession, root: str) -> BucketTable:

@@ -12,6 +12,7 @@ from merchantlens.streaming import reports
 from merchantlens.streaming.arrivals import read_transaction_stream
 from merchantlens.streaming.buckets import BucketTable
 from merchantlens.streaming.gate import batch_statuses, read_gate_output, start_quality_gate
+from merchantlens.streaming.merchant_upsert import DELIVERY_SCHEMA, read_delivery_stream, read_dimension, start_merchant_upsert
 
 NOON = datetime(2019, 5, 6, 12, 20)
 
@@ -116,3 +117,17 @@ def test_keys_are_forgotten_after_their_window(spark, tmp_path):
         rows = spark.createDataFrame(rows, RAW_TRANSACTIONS_SCHEMA).withColumn("_row_id", F.monotonically_increasing_id())
         statuses = {r.customer_id: r.status for r in batch_statuses(rows, batch_id, str(tmp_path)).collect()}
         assert statuses == {f"c{days}": "clean", "often": "clean" if days in (0, 90) else "duplicate"}
+
+
+def test_waiting_deliveries_are_merged_in_one_micro_batch(spark, tmp_path):
+    files = [("a.csv", ["merchant_id,merchant_name", "M1,Zoo", "M2,Bar"]), ("b.csv", ["merchant_name,merchant_id", "Ape,M1"]),
+             ("a.csv", ["merchant_name,merchant_id", "Cat,M3"])]
+    for name, lines in files:
+        rows = [(name, i, line) for i, line in enumerate(lines, 1)]
+        spark.createDataFrame(rows, DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    stream = read_delivery_stream(spark, f"{tmp_path}/landing")
+    query = start_merchant_upsert(stream, f"{tmp_path}/merchants", f"{tmp_path}/staging", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    names = {r.merchant_id: r.merchant_name for r in read_dimension(spark, f"{tmp_path}/merchants").collect()}
+    assert names == {"M1": "Ape", "M2": "Bar", "M3": "Cat"}
+    assert len(list(tmp_path.glob("staging/batch=*"))) == 1
