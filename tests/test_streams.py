@@ -119,6 +119,16 @@ def test_keys_are_forgotten_after_their_window(spark, tmp_path):
         assert statuses == {f"c{days}": "clean", "often": "clean" if days in (0, 90) else "duplicate"}
 
 
+def test_long_batch_leaves_only_keys_of_the_last_month(spark, tmp_path):
+    days = [0, 10, 200, 220, 229]
+    rows = [sale(f"c{d}", NOON + timedelta(days=d)) for d in days] + [sale("c229", NOON + timedelta(days=229))]
+    rows = spark.createDataFrame(rows, RAW_TRANSACTIONS_SCHEMA).withColumn("_row_id", F.monotonically_increasing_id())
+    statuses = sorted((r.customer_id, r.status) for r in batch_statuses(rows, 0, str(tmp_path)).collect())
+    assert statuses == sorted([(f"c{d}", "clean") for d in days] + [("c229", "duplicate")])
+    remembered = spark.read.parquet(f"{tmp_path}/seen_keys/rows").select("customer_id").collect()
+    assert sorted(r.customer_id for r in remembered) == ["c200", "c220", "c229"]
+
+
 def test_waiting_deliveries_are_merged_in_one_micro_batch(spark, tmp_path):
     files = [("a.csv", ["merchant_id,merchant_name", "M1,Zoo", "M2,Bar"]), ("b.csv", ["merchant_name,merchant_id", "Ape,M1"]),
              ("a.csv", ["merchant_name,merchant_id", "Cat,M3"])]
