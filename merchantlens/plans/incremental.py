@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from merchantlens.functions.time_labels import month_start
 from merchantlens.operators.dedup import dedup_business_key
 from merchantlens.operators.enrich import build_clean_sales
-from merchantlens.plans.sales import accepted_rows
+from merchantlens.operators.quality import passing_rows
 from merchantlens.schemas import RAW_TRANSACTIONS_SCHEMA
 from merchantlens.sources.tables import scan_parquet
 
@@ -55,14 +55,14 @@ class SalesStore:
         number, merged_until, versions = self._latest()
         after = last + datetime.timedelta(days=1)
         day = F.col("ingested_at")
-        new = accepted_rows(log.where((day >= F.lit(first).cast("timestamp_ntz")) & (day < F.lit(after).cast("timestamp_ntz"))))
+        new = passing_rows(log.where((day >= F.lit(first).cast("timestamp_ntz")) & (day < F.lit(after).cast("timestamp_ntz"))))
         # At most one row per calendar month.
         touched = [row.month for row in new.select(month_start("purchase_date").alias("month")).distinct().collect()]
         version = uuid.uuid4().hex
         if touched:
             before = self._rows({month: versions[month] for month in touched if month in versions})
             merged = dedup_business_key(before.unionByName(new)).withColumn("month", month_start("purchase_date"))
-            merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{self.path}/rows/{version}")
+            merged.write.partitionBy("month").parquet(f"{self.path}/rows/{version}")
         months = sorted((versions | dict.fromkeys(touched, version)).items())
         commit = [(number + 1, max(last, merged_until or last), months)]
         self.spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
