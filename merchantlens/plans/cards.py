@@ -20,6 +20,7 @@ def card_travel_alerts(classified: DataFrame) -> DataFrame:
     Attempts are first counted per card, moment and state.  A count enters a running total at its
     moment and leaves it an hour later; a state leaves when it is seen again or an hour has passed.  Totals run within
     a card and hour, which also gets the hour before, so a busy card spreads over many tasks and every row is read once.
+    All windows share the shuffle by card and hour, and hours in which a card stays in one state are dropped first.
     """
     known = F.col("customer_id").isNotNull() & (F.col("state_id") != UNKNOWN_PLACE)
     attempts = classified.where(F.col("status").isin("clean", "denied") & known)
@@ -28,6 +29,9 @@ def card_travel_alerts(classified: DataFrame) -> DataFrame:
     own_hour = hour_start("purchase_date")
     hours = F.array(own_hour, own_hour + F.expr("INTERVAL 1 HOUR"))
     counted = counted.withColumn("hour", F.explode(hours))
+    card_hour = Window.partitionBy("customer_id", "hour")
+    counted = counted.withColumns({"lowest": F.min("state_id").over(card_hour), "highest": F.max("state_id").over(card_hour)})
+    counted = counted.where("lowest != highest").drop("lowest", "highest")
 
     same_state = Window.partitionBy("customer_id", "hour", "state_id").orderBy("purchase_date")
     over = F.col("purchase_date") + F.expr("INTERVAL '60:00.000001' MINUTE TO SECOND")
