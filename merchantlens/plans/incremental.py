@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchantlens.functions.time_labels import month_start
-from merchantlens.operators.dedup import dedup_business_key
+from merchantlens.operators.dedup import dedup_recurring_keys
 from merchantlens.operators.enrich import build_clean_sales
 from merchantlens.operators.quality import passing_rows
 from merchantlens.schemas import RAW_TRANSACTIONS_SCHEMA
@@ -61,7 +61,7 @@ class SalesStore:
         version = uuid.uuid4().hex
         if touched:
             before = self._rows({month: versions[month] for month in touched if month in versions})
-            merged = dedup_business_key(before.unionByName(new)).withColumn("month", month_start("purchase_date"))
+            merged = dedup_recurring_keys(before.unionByName(new)).withColumn("month", month_start("purchase_date"))
             merged.write.partitionBy("month").parquet(f"{self.path}/rows/{version}")
         months = sorted((versions | dict.fromkeys(touched, version)).items())
         commit = [(number + 1, max(last, merged_until or last), months)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -151,3 +152,10 @@ def test_forecast_follows_season_and_growth_and_sees_no_later_sale(spark):
     assert len(got) == 24 and got["fuel", start].actual_sales == 500 and got["toys", start].actual_sales == 0
     assert got["fuel", start].forecast_sales == pytest.approx(30 * 1.2**3, rel=0.05)
     assert got["toys", dt.date(2018, 12, 1)].forecast_sales == pytest.approx(20 * 1.2**3, rel=0.05)
+
+
+def test_card_alerts_shuffle_moments_by_card_and_hour_only(spark, capsys):
+    attempts = spark.createDataFrame([purchase("a", START)], RAW_TRANSACTIONS_SCHEMA)
+    card_travel_alerts(attempts.selectExpr("*", "'clean' AS status")).explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert "hashpartitioning(customer_id, hour, state_id" not in plan

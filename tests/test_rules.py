@@ -171,3 +171,15 @@ def test_quality_summary_adds_up(spark):
     rows = [txn(), txn(), txn(customer_id="x", merchant_id=None), txn(customer_id="y", authorized_flag="N")]
     out = {r.stage: r.row_count for r in quality_summary(classify_transactions(frame(spark, rows))).collect()}
     assert out["input"] == 4 and out["clean"] + out["total_removed"] == 4 and out["duplicate"] == 1
+
+
+def test_only_recurring_keys_are_marked(spark):
+    from merchantlens.operators.dedup import mark_recurring, recurring_hashes
+
+    nan = float("nan")
+    rows = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0), (None, nan), (None, nan), ("c", 0.0), ("c", -0.0)], "name string, x double")
+    words = recurring_hashes(rows.selectExpr("xxhash64(name, x) AS hash"))
+    marked = mark_recurring(rows, words, key=["name", "x"]).collect()
+    assert sorted((str(r.name), r._recurs) for r in marked) == [
+        ("None", True), ("None", True), ("a", True), ("a", True), ("b", False), ("c", True), ("c", True)
+    ]
