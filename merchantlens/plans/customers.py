@@ -14,6 +14,7 @@ from merchantlens.sources.workspace import written
 
 # Customers of more merchants than this are counted in blocks instead of pair by pair.
 MOST_PAIRED_MERCHANTS = 128
+PAIRS_PER_TASK = 1_000_000
 MERCHANTS_PER_BLOCK = 1024
 CUSTOMERS_PER_BLOCK = 4096
 
@@ -37,9 +38,10 @@ def _shared_in_block(rows: pa.Table) -> pa.Table:
 def shared_customers(pairs: DataFrame) -> DataFrame:
     """``(merchant_id, partner_id, shared)`` for each two merchants with a common customer, in both orders.
 
-    ``pairs`` holds each merchant number and customer number once.  Customers of a few merchants emit their pairs of merchants,
-    which are combined before the shuffle.  Frequent customers would emit too many: they are dealt to blocks, in which one
-    matrix product counts the shared customers of all merchants, so each pair of merchants leaves a block at most once.
+    ``pairs`` holds each merchant number and customer number once.  Customers of a few merchants emit each two of them once, the
+    smaller number first, from tasks with about as many of these as fit in memory.  Frequent customers would emit too many: they
+    are dealt to blocks, in which one matrix product counts the shared customers of all merchants, so each pair of merchants leaves
+    a block at most once.
     """
     reach = pairs.groupBy("customer").agg(F.count(F.lit(1)).alias("reach"))
     pairs = written(pairs.join(reach, "customer"), "customer-reach")
@@ -47,9 +49,11 @@ def shared_customers(pairs: DataFrame) -> DataFrame:
     sizes = frequent.agg(F.count_distinct("merchant"), F.count_distinct("customer")).first()
     blocks, groups = sizes[0] // MERCHANTS_PER_BLOCK + 1, sizes[1] // CUSTOMERS_PER_BLOCK + 1
 
-    few = pairs.where(F.col("reach").between(2, MOST_PAIRED_MERCHANTS)).groupBy("customer").agg(F.collect_list("merchant").alias("merchants"))
-    few = few.select("merchants", F.explode("merchants").alias("merchant_id")).select("merchant_id", F.explode("merchants").alias("partner_id"))
-    few = few.groupBy("merchant_id", "partner_id").agg(F.count(F.lit(1)).alias("shared"))
+    few = pairs.where(F.col("reach").between(2, MOST_PAIRED_MERCHANTS))
+    emitted = few.agg(F.sum(F.col("reach") - 1)).first()[0] or 0
+    few = few.repartition(emitted // (2 * PAIRS_PER_TASK) + 1, "customer").groupBy("customer").agg(F.collect_list("merchant").alias("merchants"))
+    few = few.select("merchants", F.explode("merchants").alias("merchant_id"))
+    few = few.select("merchant_id", F.explode(F.filter("merchants", lambda m: m > F.col("merchant_id"))).alias("partner_id"), F.lit(1).cast("bigint").alias("shared"))
 
     block = F.pmod(F.xxhash64("merchant"), F.lit(blocks))
     every = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")
@@ -60,25 +64,28 @@ def shared_customers(pairs: DataFrame) -> DataFrame:
     dealt = frequent.select("merchant", "customer", F.pmod(F.xxhash64("customer"), F.lit(groups)).alias("group"), F.explode(duties).alias("duty"))
     dealt = dealt.select("merchant", "customer", "group", "duty.left", "duty.one", "duty.other")
     many = dealt.groupBy("group", "one", "other").applyInArrow(_shared_in_block, "merchant_id long, partner_id long, shared long")
-    both = few.union(many).where("merchant_id != partner_id")
-    return both.groupBy("merchant_id", "partner_id").agg(F.sum("shared").alias("shared"))
+    both = few.union(many.where("merchant_id < partner_id")).groupBy("merchant_id", "partner_id").agg(F.sum("shared").alias("shared"))
+    orders = F.array(F.struct("merchant_id", "partner_id"), F.struct(F.col("partner_id").alias("merchant_id"), F.col("merchant_id").alias("partner_id")))
+    return both.select(F.inline(orders), "shared")
 
 
 def merchants_sharing_customers(sales: DataFrame, k: int = 5) -> DataFrame:
     """For each merchant name, the ``k`` others that most of its customers also buy from, ties to the smaller name.
 
     ``share`` is the part of its customers that the two share, ``lift`` that share over the partner's share of all customers.
+    Merchants are numbered in the order of their names, so ties are settled by number and only the best partners need their names.
     """
-    member = sales.where(F.col("customer_id").isNotNull()).select("merchant", "customer_id").distinct()
-    member = written(member.withColumns({"merchant_id": F.xxhash64("merchant"), "customer": F.xxhash64("customer_id")}), "merchant-customers")
-    sizes = written(member.groupBy("merchant_id").agg(F.first("merchant").alias("name"), F.count(F.lit(1)).alias("size")), "merchant-sizes")
-    shared = shared_customers(member.select(F.col("merchant_id").alias("merchant"), "customer"))
-    partner = sizes.select(F.col("merchant_id").alias("partner_id"), F.col("name").alias("partner"), F.col("size").alias("partner_size"))
-    best = top_k_per_group(shared.join(partner, "partner_id"), ["merchant_id"], [F.desc("shared"), F.asc("partner")], k)
+    member = sales.where(F.col("customer_id").isNotNull()).select("merchant", F.xxhash64("customer_id").alias("customer")).distinct()
+    member = written(member, "merchant-customers")
+    sizes = member.groupBy("merchant").agg(F.count(F.lit(1)).alias("size")).orderBy("merchant")
+    sizes = written(sizes.withColumn("merchant_id", F.monotonically_increasing_id()), "merchant-sizes")
+    shared = shared_customers(member.join(sizes, "merchant").select(F.col("merchant_id").alias("merchant"), "customer"))
+    best = top_k_per_group(shared, ["merchant_id"], [F.desc("shared"), F.asc("partner_id")], k)
+    partner = sizes.select(F.col("merchant_id").alias("partner_id"), F.col("merchant").alias("partner"), F.col("size").alias("partner_size"))
     everyone = member.agg(F.count_distinct("customer").alias("n")).scalar()
     share = F.col("shared") / F.col("size")
-    return best.join(sizes, "merchant_id").select(
-        F.col("name").alias("merchant"), "partner", F.col("shared").alias("shared_customers"), share.alias("share"),
+    return best.join(partner, "partner_id").join(sizes, "merchant_id").select(
+        "merchant", "partner", F.col("shared").alias("shared_customers"), share.alias("share"),
         (share / (F.col("partner_size") / everyone)).alias("lift"),
     )
 
