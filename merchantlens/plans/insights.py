@@ -21,6 +21,7 @@ from merchantlens.functions.money import (
     profit_columns,
 )
 from merchantlens.functions.time_labels import hour_label, hour_of_day, month_label, month_of_year, month_start
+from merchantlens.operators.enrich import attach_merchant_name
 from merchantlens.operators.ranking import argmax_per_group, global_top_n, top_k_per_group
 from merchantlens.plans.sales import with_clean_sales
 
@@ -62,17 +63,17 @@ ORDER BY m, city_id, purchase_total DESC, merchant"""
 )
 
 
-def top_merchant_ids_by_city_month(sales: DataFrame, k: int = 5) -> DataFrame:
-    """As ``top_merchants_by_city_month`` keyed by merchant id, with the id's display name."""
+def top_merchant_ids_by_city_month(sales: DataFrame, merchants: DataFrame, k: int = 5) -> DataFrame:
+    """As ``top_merchants_by_city_month`` keyed by merchant id, with the id's display name.
+
+    ``sales`` are accepted rows, with or without names: only the ids that rank among the first ``k`` are looked up in ``merchants``.
+    """
     grouped = (
         sales.groupBy(month_start("purchase_date").alias("_month"), "city_id", "merchant_id")
-        .agg(
-            F.min("merchant").alias("merchant"),
-            F.sum("purchase_amount").alias("purchase_total"),
-            F.count(F.lit(1)).alias("no_of_sales"),
-        )
+        .agg(F.sum("purchase_amount").alias("purchase_total"), F.count(F.lit(1)).alias("no_of_sales"))
     )
     top = top_k_per_group(grouped, ["_month", "city_id"], [F.col("purchase_total").desc(), F.col("merchant_id").asc()], k)
+    top = attach_merchant_name(top, merchants)
     return top.orderBy("_month", "city_id", F.col("purchase_total").desc(), "merchant_id").select(
         month_label("_month").alias("month"), "city_id", "merchant_id", "merchant", "purchase_total", "no_of_sales"
     )
