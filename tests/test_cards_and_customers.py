@@ -9,15 +9,17 @@ from collections import Counter
 
 import pytest
 
-from merchantlens.plans import customers, statements
+from merchantlens.plans import customers, jobs, statements
 from merchantlens.plans.cards import card_travel_alerts
 from merchantlens.plans.forecast import category_sales_forecast, fit_category_model
 from merchantlens.plans.incremental import SalesStore
 from merchantlens.plans.intake import take_in_delivery
-from merchantlens.plans.sales import clean_sales
+from merchantlens.plans.sales import accepted_rows, clean_sales
+from merchantlens.plans.segments import merchant_features
 from merchantlens.schemas import MERCHANTS_SCHEMA, RAW_TRANSACTIONS_SCHEMA
+from merchantlens.sources.tables import raw_merchants, raw_transactions
 from merchantlens.sources.workspace import new_run_folder
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 
 START = dt.datetime(2018, 3, 1, 10)
 
@@ -63,6 +65,23 @@ def test_frequent_customers_count_the_same_in_blocks(spark, monkeypatch):
     assert len(got) == len(expected)
 
 
+def test_pairs_of_merchants_are_shuffled_once(spark):
+    pairs = spark.createDataFrame([(1, 7), (2, 7), (3, 7)], "merchant long, customer long")
+    plan = customers.shared_customers(pairs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(merchant_id") == 1
+
+
+def segment_features(spark, folder):
+    return merchant_features(accepted_rows(raw_transactions(spark, folder)), raw_merchants(spark, folder))
+
+
+@pytest.mark.parametrize("report", [jobs.run_top_merchant_ids_by_city_month, segment_features])
+def test_sales_are_hashed_not_sorted(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "city_id" in plan
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "city_id" in line]
+
+
 def test_store_resumes_and_lets_late_twins_in(spark, no_merchants):
     day = dt.timedelta(days=1)
     rows = [
