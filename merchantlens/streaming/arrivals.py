@@ -44,7 +44,13 @@ def start_batches(
 
 
 def write_part(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Add ``rows`` to the table at ``path`` as the part of one micro-batch, replacing that part if it is there."""
+    """Add ``rows`` to the table at ``path`` as the part of one micro-batch, replacing that part if it is there.
+
+    Without other ``partitions`` the part is a single folder, written as such: Spark sorts what it deals to folders by a column.
+    """
+    if not partitions:
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        return
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

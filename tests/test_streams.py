@@ -60,6 +60,17 @@ def test_gate_keeps_every_row_of_late_files(spark, tmp_path, partitions):
     ])
 
 
+def test_sink_without_clean_sales_is_an_empty_table(spark, tmp_path):
+    merchants = spark.createDataFrame([("M9", "Zoo")], "merchant_id string, merchant_name string")
+    found = []
+    for sales in [[sale("a", NOON, flag="N")], [sale("b", NOON), sale("c", NOON)]]:
+        land(spark, f"{tmp_path}/landing", sales)
+        stream = read_transaction_stream(spark, f"{tmp_path}/landing")
+        reports.start_clean_sales_sink(stream, merchants, f"{tmp_path}/sales", f"{tmp_path}/checkpoint").awaitTermination()
+        found.append(sorted((r.customer_id, r.merchant) for r in reports.read_parts(spark, f"{tmp_path}/sales").collect()))
+    assert found == [[], [("b", "Zoo"), ("c", "Zoo")]]
+
+
 def test_replayed_batch_gives_the_same_statuses(spark, tmp_path):
     def statuses(batch_id: int, arrival: datetime) -> list[str]:
         rows = spark.createDataFrame([sale("a", arrival)], RAW_TRANSACTIONS_SCHEMA).withColumn("_row_id", F.lit(0).cast("bigint"))
