@@ -9,8 +9,9 @@ Output layout under the output folder::
 A rerun replaces every output: the quarantine is overwritten as a whole, so a
 reason without rows in this run disappears, and each table folder is replaced
 by Spark's overwrite, whose committer never exposes a stopped write's files.
-The classified table is written once to the shared folder so that the
-quarantine and the clean sales come from one classification, and the
+The quarantine and the clean sales are two views of one classification.  Only
+the small table of recurring keys, the part that takes a shuffle of every row,
+is written to the shared folder for both; the classified rows are not.  The
 reports read the written clean sales, which cuts the lineage before the ten
 aggregations.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchantlens.schemas import MERCHANTS, RAW_TRANSACTIONS, conform
 from merchantlens.operators.enrich import build_clean_sales
-from merchantlens.operators.quality import classify_transactions, clean_rows
+from merchantlens.operators.quality import classify_transactions, clean_rows, recurring_keys
 from merchantlens.plans import insights
 from merchantlens.sources.sinks import check_format, publish_results, write_parquet, write_quarantine
 from merchantlens.sources.tables import open_checked
@@ -69,7 +70,8 @@ def run_batch(
     check_format(fmt)
     txns, merchants = load_inputs(spark, transactions_path, merchants_path)
     out = output_folder.rstrip("/")
-    classified = written(classify_transactions(txns, **rules), "classified")
+    recurring = written(recurring_keys(txns, **{k: v for k, v in rules.items() if k in ("required", "key")}), "recurring-keys")
+    classified = classify_transactions(txns, recurring=recurring, **rules)
     write_quarantine(classified, f"{out}/quarantine")
     write_parquet(build_clean_sales(clean_rows(classified), merchants), f"{out}/clean_sales")
     sales = spark.read.parquet(f"{out}/clean_sales")

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from merchantlens.schemas import MissingColumnsError
 from merchantlens.operators.quality import classify_transactions, clean_rows
-from merchantlens.plans import insights
+from merchantlens.plans import batch, insights
 from merchantlens.plans.batch import run_batch
 from merchantlens.plans.sales import accepted_rows
 from merchantlens.sources import csv_lines
 from merchantlens.sources.sinks import publish_results, read_back, write_csv, write_parquet, write_quarantine
 from merchantlens.sources.tables import load_merchants, load_transactions, raw_merchants, raw_transactions
-from merchantlens.sources.workspace import new_run_folder
+from merchantlens.sources.workspace import new_run_folder, written
 from tests.conftest import assert_same_rows, data_dir
 
 HEADER = "merchant_name,merchant_id,city_id,numerical_1"
@@ -196,6 +196,28 @@ def test_batch_rerun_replaces_a_stopped_run_over_other_input(spark, tmp_path):
     assert not os.path.exists(f"{out}/top_cities_by_revenue/_temporary")
 
 
+def test_batch_keeps_only_recurring_keys_between_its_steps(spark, tmp_path, monkeypatch):
+    sold = {"customer_id": F.concat(F.lit("C"), F.col("id")), "merchant_id": F.lit("M1"), "purchase_amount": F.lit(5.0), "city_id": F.lit(1),
+            "state_id": F.lit(1), "installments": F.lit(0), "authorized_flag": F.lit("Y"),
+            "purchase_date": F.lit("2019-05-04 10:00:00").cast("timestamp_ntz")}
+    log = spark.range(200).union(spark.range(1)).withColumns(sold).drop("id")
+    log.write.parquet(str(tmp_path / "log.parquet"))
+    spark.createDataFrame([("M1", "Shop")], "merchant_id string, merchant_name string").write.parquet(str(tmp_path / "merchants.parquet"))
+    kept = []
+
+    def keep(table, name):
+        kept.append(written(table, name))
+        return kept[-1]
+
+    monkeypatch.setattr(batch, "written", keep)
+    out = str(tmp_path / "run")
+    run_batch(spark, str(tmp_path / "log.parquet"), str(tmp_path / "merchants.parquet"), out, "parquet").collect()
+    assert [table.count() for table in kept] == [1]
+    assert spark.read.parquet(f"{out}/clean_sales").select("customer_id").distinct().count() == 200
+    assert spark.read.parquet(f"{out}/clean_sales").count() == 200
+    assert [r.status for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["duplicate"]
+
+
 def test_empty_clean_sales_give_empty_tables(spark, tmp_path):
     folder = data_dir("sf0.001")
     src = str(tmp_path / "denied.parquet")
