@@ -20,6 +20,7 @@ from merchantlens.llm.kd_sharding import kd_tree_shards
 from merchantlens.llm.language_id import fit_languages, with_language
 from merchantlens.llm.piece_tokens import with_pieces
 from merchantlens.llm.quality_model import fit_quality, with_quality
+from merchantlens.llm.queries import passage_removal
 from merchantlens.llm.repeated_passages import cut_repeated_passages
 from merchantlens.llm.simhash import near_duplicate_groups, one_of_each_group
 from merchantlens.llm.source_mix import mix_sources
@@ -62,6 +63,15 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**dict.fromkeys(range(1, 41), 1), **dict.fromkeys(range(100, 130), 100), 200: 200, 201: 200}
 
 
+def test_passage_removal_returns_the_remaining_text(spark, tmp_path):
+    shared = " ".join(f"w{i}" for i in range(120))  # 489 bytes, made up for the test
+    texts = [(1, f"one {shared} uno"), (2, f"two {shared} dos"), (3, "three"), (4, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    left = {r.doc_id: (r.text, r.n_bytes - r.n_removed) for r in passage_removal(spark, str(tmp_path)).collect()}
+    # The blanks around the passage are shared too.
+    assert left == {1: ("oneuno", 6), 2: ("twodos", 6), 3: ("three", 5), 4: ("", 0)}
+
+
 @pytest.mark.parametrize("size", [40, 150])
 def test_passages_match_brute_force(docs, texts, empty, size):
     raw = [(t or "").encode() for t in texts]
