@@ -9,13 +9,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from merchantlens.llm import ranked_search, token_alignment, vector_graph
 from merchantlens.llm.ranked_search import best_documents
-from merchantlens.llm.token_alignment import PerfectHash, byte_level_letters, with_alignment
+from merchantlens.llm.token_alignment import Aligner, PerfectHash, byte_level_letters, with_alignment
 from merchantlens.llm.vector_graph import graph_index, nearest_vectors
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -189,6 +190,24 @@ def test_alignment_equals_walking_through_every_text(spark, docs, texts, monkeyp
     assert sorted(tuple(r.alignment) for r in got) == sorted(aligned_by_hand(short, *files))
 
 
+def test_marks_behind_words_are_aligned_apart():
+    """The texts are random strings made up for this test."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligner = Aligner(*files, with_groups=True)
+    aligner.words(pa.array(["so so. so, so!? so's so2"]))
+    assert set(aligner.places) == {" so", ".", ",", "!?", "'s", "2"}
+
+    draw = random.Random(5)
+    parts = ["so", "Ende", "é", "×", "ñandú", "д", "中", "a\u0301", "s", "ll", "'", "’", ".", ",", "!?", "<", "|>", "7", "42", " ", "  ", "\n", "\t", "_", "▁", "\u00a0"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(3000)]
+    places, bounds = aligner.words(pa.array(texts))
+    got = []
+    for first, end in zip(bounds, bounds[1:]):
+        words = places[first:end]
+        got.append((*aligner.sizes[words].sum(axis=0).tolist(), ";".join(aligner.groups[i] for i in words)))
+    assert got == [(*row[:4], row[6]) for row in aligned_by_hand(texts, *files)]
+
+
 def test_alignment_of_no_documents(spark):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert with_alignment(spark.createDataFrame([], "text string"), *files).count() == 0
